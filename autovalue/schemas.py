@@ -7,38 +7,74 @@ of shifting values into the wrong column.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "STRING": StringType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def _type(name: str) -> DataType:
+    if name.startswith("DECIMAL("):
+        precision, scale = name[len("DECIMAL("):-1].split(",")
+        return DecimalType(int(precision), int(scale))
+    return _TYPES[name]
+
+
+def struct(columns: str) -> StructType:
+    """Schema from ``"name TYPE, name TYPE, ..."`` using the few types of these tables."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", columns):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(StructField(name, _type(kind.strip())))
+    return StructType(fields)
 
-LISTINGS = StructType.fromDDL(
+LISTINGS = struct(
     "car_platform STRING, id_che300 BIGINT, brand STRING, series STRING, model_year STRING, "
     "model_name STRING, model_price DECIMAL(12,2), color STRING, auto STRING, location STRING, "
     "province STRING, regional STRING, regDate DATE, update_time TIMESTAMP_NTZ, "
     "user_years DECIMAL(6,2), mile DECIMAL(8,2), quotes DECIMAL(12,2)"
 )
 
-MODEL_CATALOG = StructType.fromDDL(
+MODEL_CATALOG = struct(
     "car_id BIGINT, car_series1 STRING, model_name STRING, model_price DECIMAL(12,2)"
 )
 
-PROJECT_CONFIG = StructType.fromDDL(
+PROJECT_CONFIG = struct(
     "type_name STRING, belong_project INT, id_che300 BIGINT, is_future INT"
 )
 
-PRICE_COEFFICIENTS = StructType.fromDDL(
+PRICE_COEFFICIENTS = struct(
     "province STRING, intercept DECIMAL(6,4), per_year DECIMAL(6,4), per_mile DECIMAL(6,4), "
     "pm_factor DECIMAL(6,4)"
 )
 
-FLEET = StructType.fromDDL(
+FLEET = struct(
     "car_id BIGINT, type_name STRING, belong_project INT, project_name STRING, is_sold INT, "
     "operate_status INT, license_reg_date DATE, kilometre DECIMAL(8,2), sell_time TIMESTAMP_NTZ"
 )
 
-FINANCIALS = StructType.fromDDL(
+FINANCIALS = struct(
     "car_id BIGINT, cost DECIMAL(14,2), deal_price DECIMAL(14,2), detection_level STRING"
 )
 
-ADHOC_REQUESTS = StructType.fromDDL(
+ADHOC_REQUESTS = struct(
     "select_model_id BIGINT, select_regDate DATE, select_mile DECIMAL(8,2), "
     "select_partition_month DATE"
 )
@@ -119,33 +155,33 @@ ADHOC_VALUATION_COLUMNS = [
 
 # Output schemas, used to read published tables back and to build empty
 # results with the right columns.
-SERIES_COUNTS_OUT = StructType.fromDDL("series STRING, count_s BIGINT")
-PROVINCE_SUPPLY_OUT = StructType.fromDDL(
+SERIES_COUNTS_OUT = struct("series STRING, count_s BIGINT")
+PROVINCE_SUPPLY_OUT = struct(
     "brand STRING, series STRING, province STRING, count_n BIGINT"
 )
-COMPARABLES_OUT = StructType.fromDDL(
+COMPARABLES_OUT = struct(
     "id_che300 BIGINT, car_platform STRING, brand STRING, series STRING, model_year STRING, "
     "model_name STRING, model_price DECIMAL(12,2), color STRING, auto STRING, location STRING, "
     "province STRING, regional STRING, regDate DATE, update_time TIMESTAMP_NTZ, "
     "user_years DECIMAL(6,2), mile DECIMAL(8,2), quotes DECIMAL(12,2), quotes_p DECIMAL(10,2)"
 )
-FLEET_VALUATION_OUT = StructType.fromDDL(
+FLEET_VALUATION_OUT = struct(
     "car_id BIGINT, select_model_id BIGINT, select_model_name STRING, "
     "select_model_price DECIMAL(12,2), select_regDate DATE, select_partition_month DATE, "
     "select_mile DECIMAL(10,2), fb_price DECIMAL(12,2), pm_price DECIMAL(12,2), "
     "project_name STRING, is_sold INT, cost DECIMAL(14,2), deal_price DECIMAL(14,2), "
     "detection_level STRING, operate_status INT"
 )
-PROVINCE_VALUATION_OUT = StructType.fromDDL(
+PROVINCE_VALUATION_OUT = struct(
     "select_model_id BIGINT, select_model_name STRING, select_model_price DECIMAL(12,2), "
     "province STRING, fb_price DECIMAL(12,2), pm_price DECIMAL(12,2)"
 )
-SCENARIO_VALUATION_OUT = StructType.fromDDL(
+SCENARIO_VALUATION_OUT = struct(
     "select_model_id BIGINT, select_model_name STRING, select_model_price DECIMAL(12,2), "
     "select_regDate DATE, select_partition_month STRING, fb_price DECIMAL(12,2), "
     "pm_price DECIMAL(12,2), add_date DATE"
 )
-ADHOC_VALUATION_OUT = StructType.fromDDL(
+ADHOC_VALUATION_OUT = struct(
     "select_model_name STRING, select_model_price DECIMAL(12,2), select_regDate DATE, "
     "select_partition_month DATE, fb_price DECIMAL(12,2), pm_price DECIMAL(12,2), add_date DATE"
 )

@@ -8,13 +8,13 @@ blanks are kept: they are part of the text keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
 
 from autovalue.schemas import ADHOC_REQUESTS
 
-_WRITE_OPTIONS = {
+_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\r\n",
@@ -35,14 +35,58 @@ _WRITE_OPTIONS = {
 _EMPTY_MARK = "\u0001"
 
 
+def _field(c: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+        text = (
+            F.when(c == F.lit(""), F.lit('""'))
+            .when(c.rlike('[,"\r\n]'), quoted)
+            .otherwise(c)
+        )
+    elif isinstance(kind, (TimestampNTZType, TimestampType)):
+        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    elif isinstance(kind, DateType):
+        text = F.date_format(c, "yyyy-MM-dd")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def _header_text(names: list[str]) -> str:
+    out = []
+    for n in names:
+        out.append('"' + n.replace('"', '""') + '"' if any(ch in n for ch in ',"\r\n') else n)
+    return ",".join(out)
+
+
+def _prepend(header: str):
+    def run(batches):
+        import pyarrow as pa
+
+        rest = iter(batches)
+        first = next(rest, None)
+        schema = first.schema if first is not None else pa.schema([pa.field("value", pa.string())])
+        yield pa.RecordBatch.from_arrays([pa.array([header], schema.field(0).type)], schema=schema)
+        if first is not None:
+            yield first
+        yield from rest
+
+    return run
+
+
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write ``df`` as a header CSV file set to folder ``path``, replacing it.
 
-    Each task writes its own part file, so the export scales with the data.
-    ``order_by`` sorts the rows across the files when an order is wanted.
+    Lines are formatted by column expressions and written verbatim by the
+    text writer, so a line break inside a value is kept exactly.  Each task
+    writes one part file that starts with the header line (added by a
+    pass-through Arrow step), so the export scales with the data and every
+    file can be bulk-loaded on its own.  ``order_by`` sorts the rows.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType) for f in out.schema.fields]).alias("value")
+    lines = out.select(line).mapInArrow(_prepend(_header_text(out.columns)), "value STRING")
+    lines.write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,9 +94,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     Quoted empty strings come back as empty strings and empty fields as NULL.
     """
-    options = dict(_WRITE_OPTIONS)
+    options = dict(_READ_OPTIONS)
     options.update({"multiLine": "true", "emptyValue": _EMPTY_MARK, "mode": "FAILFAST"})
-    options.pop("encoding")
     df = spark.read.schema(schema).options(**options).csv(path)
     cols = []
     for f in schema.fields:

@@ -15,10 +15,10 @@ from autovalue.operators.joins import null_safe_join, small_side
 from autovalue.operators.listings import clean_listings
 from autovalue.operators.market import tracked_model_ids
 from autovalue.plans.inputs import Inputs
-from autovalue.schemas import CLEAN_COLUMNS, LISTINGS, OUTPUT_SCHEMAS
+from autovalue.schemas import CLEAN_COLUMNS, LISTINGS, OUTPUT_SCHEMAS, struct
 from autovalue.sources.workspace import work_root
 
-CLEAN_SCHEMA = StructType(list(LISTINGS.fields) + [StructType.fromDDL("quotes_p DECIMAL(10,2)").fields[0]])
+CLEAN_SCHEMA = StructType(list(LISTINGS.fields) + list(struct("quotes_p DECIMAL(10,2)").fields))
 
 
 def listings_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
