@@ -47,3 +47,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined
     return joined.drop(*renamed.values())
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-distribute ``df`` over the session's shuffle parallelism.
+
+    Used on a small input right before a large fan-out (one row per request
+    and province): the input shuffle is cheap, and the explicit partition
+    count keeps adaptive execution from merging the small input into a
+    single task that would then do all of the expanded work.  Rows are
+    placed by a hash of ``cols``, which differs from the grouping hash of an
+    aggregate on the same columns, so the planner keeps this exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, F.xxhash64(*[F.col(c) for c in cols])) if cols else df.repartition(n)

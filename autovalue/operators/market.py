@@ -69,20 +69,37 @@ def comparables(exact: DataFrame, widened: DataFrame) -> DataFrame:
     return exact.select(*COMPARABLE_COLUMNS).unionByName(widened.select(*COMPARABLE_COLUMNS))
 
 
+def _copies(clean: DataFrame, tracked_ids: DataFrame, thin: DataFrame, cache: bool) -> DataFrame:
+    """Clean listings with ``_copies``: 1 if exact, plus one per thin group sharing the key."""
+    ids = tracked_ids.select("id_che300").distinct().withColumn("_exact", F.lit(1))
+    keys = widening_keys(thin).groupBy(*WIDENING_KEY).agg(F.count(F.lit(1)).alias("_groups"))
+    flagged = clean.join(small_side(ids, cache=cache), "id_che300", "left").join(
+        small_side(keys, cache=cache), WIDENING_KEY, "left"
+    )
+    copies = F.coalesce(F.col("_exact"), F.lit(0)) + F.coalesce(F.col("_groups"), F.lit(0))
+    return flagged.withColumn("_copies", copies.cast("int"))
+
+
+def comparable_set(clean: DataFrame, tracked_ids: DataFrame, thin: DataFrame, cache: bool = False) -> DataFrame:
+    """The comparable set in one pass over the clean listings.
+
+    Equal to :func:`comparables` of the exact comparables and the widened
+    listings, but each clean row is read once: two broadcast lookups give its
+    number of copies (1 when it is an exact comparable, plus one for each
+    thin group sharing its key), and the row is repeated that many times.
+    """
+    rows = _copies(clean, tracked_ids, thin, cache).where(F.col("_copies") > 0)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COMPARABLE_COLUMNS)
+
+
 def comparables_deduped(clean: DataFrame, tracked_ids: DataFrame, thin: DataFrame,
                         cache: bool = False) -> DataFrame:
     """Clean listings that are exact comparables or match a thin key, each once.
 
-    Flags come from left joins against distinct keys, so no row is repeated
-    and real twins in the listings stay twins.
+    The copy count comes from left joins against distinct keys, so no row is
+    repeated and real twins in the listings stay twins.
     """
-    ids = tracked_ids.select("id_che300").distinct().withColumn("_exact", F.lit(True))
-    keys = widening_keys(thin).distinct().withColumn("_wide", F.lit(True))
-    flagged = clean.join(small_side(ids, cache=cache), "id_che300", "left").join(
-        small_side(keys, cache=cache), WIDENING_KEY, "left"
-    )
-    keep = F.coalesce(F.col("_exact"), F.lit(False)) | F.coalesce(F.col("_wide"), F.lit(False))
-    return flagged.where(keep).select(*COMPARABLE_COLUMNS)
+    return _copies(clean, tracked_ids, thin, cache).where(F.col("_copies") > 0).select(*COMPARABLE_COLUMNS)
 
 
 def tracked_series(counts: DataFrame) -> DataFrame:

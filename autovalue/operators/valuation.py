@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from autovalue import DEFAULT_AS_OF
 from autovalue.functions import as_date, strict_mean, weighted_strict_mean
 from autovalue.operators.fleet import CAR_COLUMNS
-from autovalue.operators.joins import null_safe_join, small_side
+from autovalue.operators.joins import null_safe_join, small_side, spread
 from autovalue.operators.scoring import Scorer
 from autovalue.schemas import (
     ADHOC_VALUATION_COLUMNS,
@@ -113,7 +113,7 @@ class FleetValuation:
 
     def __init__(self, requests: DataFrame, scorer: Scorer, cache: bool = True):
         self.requests = requests
-        keyed = requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests"))
+        keyed = spread(requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests")), *REQUEST_KEY)
         scores = scorer(keyed.select("select_model_id", "select_regDate", "select_mile",
                                      "select_partition_month", "_requests"))
         self.scores = scores.persist() if cache else scores

@@ -53,7 +53,8 @@ def market_report(spark: SparkSession, source: TableSource | str, publication: P
 
     The clean listings feed every output, so they are persisted once.  The
     tracked ids, trim counts and thin groups are small and broadcast after a
-    count, so the listings are only ever scanned and partially aggregated.
+    count, so the listings are only ever scanned and partially aggregated,
+    and the comparable set is built in a single pass over them.
     """
     inp = Inputs(spark, source)
     clean = clean_listings(inp.listings, as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,7 +62,7 @@ def market_report(spark: SparkSession, source: TableSource | str, publication: P
     exact = mk.exact_comparables(clean, ids, cache=True)
     counts = mk.trim_counts(exact).persist(StorageLevel.MEMORY_AND_DISK)
     thin = mk.thin_trim_groups(counts, min_rows)
-    comparable = mk.comparables(exact, mk.widened_listings(clean, thin, cache=True))
+    comparable = mk.comparable_set(clean, ids, thin, cache=True)
     supply = mk.province_supply(mk.tracked_series_listings(clean, mk.tracked_series(counts), cache=True))
     try:
         series = publication.publish(spark, "series_counts", mk.series_counts(clean), OUTPUT_SCHEMAS["series_counts"])

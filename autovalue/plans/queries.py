@@ -20,6 +20,7 @@ from autovalue.operators import market as mk
 from autovalue.operators.fitting import fit_price_model, fitted_coefficients
 from autovalue.operators.listings import clean_listings as _clean
 from autovalue.operators.listings import listing_rejects as _rejects
+from autovalue.operators.joins import spread
 from autovalue.operators.listings import with_retention
 from autovalue.operators.scoring import linear_scorer
 from autovalue.operators.valuation import (
@@ -101,9 +102,9 @@ def widened_listings(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS
 def comparables(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
                 min_rows: int = 800) -> DataFrame:
     """Exact comparables plus the widened listings of thin trims."""
-    _, clean, exact = _exact(spark, data_dir, as_of)
+    inp, clean, exact = _exact(spark, data_dir, as_of)
     thin = mk.thin_trim_groups(mk.trim_counts(exact), min_rows)
-    return mk.comparables(exact, mk.widened_listings(clean, thin, cache=True))
+    return mk.comparable_set(clean, mk.tracked_model_ids(inp.config), thin, cache=True)
 
 
 def comparables_deduped(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
@@ -261,7 +262,8 @@ def config_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_scores(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Every fleet request scored in every province."""
     inp = Inputs(spark, data_dir)
-    return linear_scorer(inp.catalog, inp.coefficients)(fleet_requests(spark, data_dir, as_of))
+    requests = spread(fleet_requests(spark, data_dir, as_of), "car_id", "select_partition_month")
+    return linear_scorer(inp.catalog, inp.coefficients)(requests)
 
 
 def _fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day, coefficients: DataFrame | None = None

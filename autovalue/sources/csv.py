@@ -37,16 +37,13 @@ _EMPTY_MARK = "\u0001"
 
 def _field(c: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
-        quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
-        text = (
-            F.when(c == F.lit(""), F.lit('""'))
-            .when(c.rlike('[,"\r\n]'), quoted)
-            .otherwise(c)
-        )
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        special = (F.instr(c, ",") > 0) | (F.instr(c, '"') > 0) | (F.instr(c, "\r") > 0) | (F.instr(c, "\n") > 0)
+        text = F.when(c == F.lit(""), F.lit('""')).when(special, quoted).otherwise(c)
     elif isinstance(kind, (TimestampNTZType, TimestampType)):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(kind, DateType):
-        text = F.date_format(c, "yyyy-MM-dd")
+        text = c.cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -59,19 +56,8 @@ def _header_text(names: list[str]) -> str:
     return ",".join(out)
 
 
-def _prepend(header: str):
-    def run(batches):
-        import pyarrow as pa
-
-        rest = iter(batches)
-        first = next(rest, None)
-        schema = first.schema if first is not None else pa.schema([pa.field("value", pa.string())])
-        yield pa.RecordBatch.from_arrays([pa.array([header], schema.field(0).type)], schema=schema)
-        if first is not None:
-            yield first
-        yield from rest
-
-    return run
+#: Low bits of ``monotonically_increasing_id``: the row's position in its partition.
+_ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
@@ -79,14 +65,17 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> N
 
     Lines are formatted by column expressions and written verbatim by the
     text writer, so a line break inside a value is kept exactly.  Each task
-    writes one part file that starts with the header line (added by a
-    pass-through Arrow step), so the export scales with the data and every
-    file can be bulk-loaded on its own.  ``order_by`` sorts the rows.
+    writes one part file whose first line carries the header (the first row
+    of a partition is the one whose ``monotonically_increasing_id`` has zero
+    low bits), so the export scales with the data, needs no extra pass, and
+    every file can be bulk-loaded on its own.  ``order_by`` sorts the rows.
     """
     out = df.orderBy(*order_by) if order_by else df
-    line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType) for f in out.schema.fields]).alias("value")
-    lines = out.select(line).mapInArrow(_prepend(_header_text(out.columns)), "value STRING")
-    lines.write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType) for f in out.schema.fields])
+    first = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))) == 0
+    header = _header_text(out.columns) + "\r\n"
+    value = F.when(first, F.concat(F.lit(header), line)).otherwise(line).alias("value")
+    out.select(value).write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

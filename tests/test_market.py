@@ -73,3 +73,16 @@ def test_series_counts_sum_to_clean_rows(spark, data_root):
     clean = queries.clean_listings(spark, d)
     total = queries.series_counts(spark, d).groupBy().sum("count_s").collect()[0][0]
     assert total == clean.count()
+
+
+def test_single_pass_comparable_set_equals_the_union(spark, data_root):
+    from autovalue.plans.inputs import Inputs
+
+    inp = Inputs(spark, f"{data_root}/odd")
+    clean = clean_listings(inp.listings)
+    tracked = mk.tracked_model_ids(inp.config)
+    exact = mk.exact_comparables(clean, tracked)
+    thin = mk.thin_trim_groups(mk.trim_counts(exact))
+    union = mk.comparables(exact, mk.widened_listings(clean, thin))
+    single = mk.comparable_set(clean, tracked, thin)
+    assert union.exceptAll(single).count() == 0 and single.exceptAll(union).count() == 0

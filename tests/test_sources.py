@@ -81,3 +81,18 @@ def test_replace_overwrites_the_whole_table(spark, scratch):
     out = pub.publish(spark, "series_counts", spark.createDataFrame([("c", 3)], schema), schema)
     assert [tuple(r) for r in out.collect()] == [("c", 3)]
     assert [tuple(r) for r in read_csv_table(spark, f"{scratch}/csv/series_counts", schema).collect()] == [("c", 3)]
+
+
+def test_every_part_file_starts_with_the_header(spark, scratch):
+    schema = OUTPUT_SCHEMAS["series_counts"]
+    df = spark.createDataFrame([(f"s{i}", i) for i in range(30)], schema).repartition(3)
+    export_csv(df, f"{scratch}/parts")
+    parts = [f for f in os.listdir(f"{scratch}/parts") if f.startswith("part-")]
+    assert len(parts) == 3
+    total = 0
+    for name in parts:
+        lines = open(f"{scratch}/parts/{name}", "rb").read().decode("utf-8").split("\r\n")
+        assert lines[0] == "series,count_s" and lines[-1] == ""
+        total += len(lines) - 2
+    assert total == 30
+    assert read_csv_table(spark, f"{scratch}/parts", schema).count() == 30
