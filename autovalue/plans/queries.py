@@ -23,6 +23,7 @@ from autovalue.operators.listings import listing_rejects as _rejects
 from autovalue.operators.joins import spread
 from autovalue.operators.listings import with_retention
 from autovalue.operators.scoring import linear_scorer
+from autovalue.operators.trained_model import listing_requests, pipeline_scorer, train_retention_model
 from autovalue.operators.valuation import (
     FleetValuation,
     adhoc_prices,
@@ -308,6 +309,21 @@ def fitted_fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFA
     return valuation.fleet_valuation(inp.financials)
 
 
+def external_price_model(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Market listings valued by a price model trained on the market itself.
+
+    A Spark ML retention pipeline is fitted on the clean listings and
+    plugged in as the scorer; the requests are the listings' own models,
+    registrations, mileages and last-seen days, scored in every province
+    the model knows.
+    """
+    inp = Inputs(spark, data_dir)
+    clean = _clean(inp.listings, as_of)
+    model = train_retention_model(clean)
+    requests = spread(listing_requests(clean), "select_model_id", "select_regDate")
+    return pipeline_scorer(model, inp.catalog)(requests)
+
+
 def scenario_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenario-model requests with the fixed registration date."""
     return fl.scenario_cohort(Inputs(spark, data_dir).config)
