@@ -183,6 +183,11 @@ def request_view(df: DataFrame) -> DataFrame:
     return df.select(*REQUEST_COLUMNS)
 
 
+def as_scored_requests(requests: DataFrame) -> DataFrame:
+    """Requests with the mileage type every scored request carries, ``decimal(10,2)``."""
+    return requests.withColumn("select_mile", F.col("select_mile").cast("decimal(10,2)"))
+
+
 # Scenario requests ---------------------------------------------------------
 
 #: Registration date assumed for scenario models, and the nominal valuation

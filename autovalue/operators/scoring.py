@@ -74,12 +74,15 @@ def linear_scorer(catalog: DataFrame, coefficients: DataFrame, bounds=SHARE_BOUN
         base = ["select_model_id", "select_regDate", "select_mile", "select_partition_month"]
         others = [c for c in requests.columns if c not in base and c != "car_id"]
         tail = ["car_id"] if "car_id" in requests.columns else []
-        exploded = priced.withColumn("_c", F.explode(provinces))
-        age = years_between("select_partition_month", "select_regDate")
-        raw_share = F.col("_c.intercept") + F.col("_c.per_year") * age + F.col("_c.per_mile") * F.col("select_mile")
-        share = F.when(raw_share < lo, lo).when(raw_share > hi, hi).otherwise(raw_share)
+        # The age depends on the request only, so it is computed before the
+        # fan-out rather than once per province.
+        aged = priced.withColumn("_age", years_between("select_partition_month", "select_regDate"))
+        exploded = aged.withColumn("_c", F.explode(provinces))
+        raw_share = F.col("_c.intercept") + F.col("_c.per_year") * F.col("_age") + F.col("_c.per_mile") * F.col("select_mile")
+        shared = exploded.withColumn("_share", raw_share)
+        share = F.when(F.col("_share") < lo, lo).when(F.col("_share") > hi, hi).otherwise(F.col("_share"))
         fb = F.bround(F.col("select_model_price") * share, 4).cast("decimal(12,4)")
-        scored = exploded.withColumn("fb", fb).withColumn(
+        scored = shared.withColumn("fb", fb).withColumn(
             "pm", F.bround(F.col("fb") * F.col("_c.pm_factor"), 4).cast("decimal(12,4)")
         )
         return scored.select(

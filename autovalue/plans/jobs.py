@@ -129,7 +129,7 @@ def adhoc_report(spark: SparkSession, source: TableSource | str, publication: Pu
     """
     inp = Inputs(spark, source)
     scorer = scorer or linear_scorer(inp.catalog, inp.coefficients)
-    reqs = inp.adhoc_requests if requests is None else requests
+    reqs = fl.as_scored_requests(inp.adhoc_requests if requests is None else requests)
     rows = adhoc_prices(scorer(reqs), as_of)
     return publication.publish(spark, "adhoc_valuation", rows, OUTPUT_SCHEMAS["adhoc_valuation"],
                                as_of=as_date(as_of))

@@ -32,6 +32,7 @@ from autovalue.operators.valuation import (
 )
 from autovalue.plans import jobs
 from autovalue.plans.inputs import Inputs
+from autovalue.operators.fleet import as_scored_requests
 from autovalue.schemas import CLEAN_COLUMNS, COMPARABLES_OUT, COMPARABLE_COLUMNS, REQUEST_COLUMNS
 from autovalue.sources.csv import export_csv, read_csv_table
 from autovalue.sources.workspace import work_root
@@ -348,7 +349,7 @@ def scenario_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_
 def adhoc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad hoc requests scored as given in every province."""
     inp = Inputs(spark, data_dir)
-    return linear_scorer(inp.catalog, inp.coefficients)(inp.adhoc_requests)
+    return linear_scorer(inp.catalog, inp.coefficients)(as_scored_requests(inp.adhoc_requests))
 
 
 def adhoc_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:

@@ -70,3 +70,14 @@ def test_fleet_valuation_drops_cars_without_financials(spark, data_root):
     missing = queries.cars_without_financials(spark, d)
     assert valued.join(missing, "car_id").count() == 0
     assert missing.join(inp.financials, "car_id").count() == 0
+
+
+def test_scores_share_one_schema(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    expected = [("select_model_id", "bigint"), ("select_regDate", "date"), ("select_mile", "decimal(10,2)"),
+                ("select_partition_month", "date"), ("select_model_name", "string"),
+                ("select_model_price", "decimal(12,2)"), ("province", "string"), ("fb", "decimal(12,4)"),
+                ("pm", "decimal(12,4)")]
+    for df in (queries.adhoc_scores(spark, d), queries.scenario_scores(spark, d),
+               queries.fleet_scores(spark, d).drop("car_id")):
+        assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == expected
