@@ -56,6 +56,35 @@ def cleaning_rules(
     ]
 
 
+def _rule(name: str, **params) -> Column:
+    return dict(cleaning_rules(**params))[name]
+
+
+def filter_retention(df: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
+    """Keep rows whose rounded ``quotes_p`` lies strictly between ``lo`` and ``hi``."""
+    return df.where(_rule("retention", retention=(lo, hi)))
+
+
+def filter_age(df: DataFrame, lo: float = 0, hi: float = 10) -> DataFrame:
+    """Keep rows whose ``user_years`` lies strictly between ``lo`` and ``hi``."""
+    return df.where(_rule("age", age=(lo, hi)))
+
+
+def filter_mileage(df: DataFrame, lo: float = 0, hi: float = 50) -> DataFrame:
+    """Keep rows whose ``mile`` lies strictly between ``lo`` and ``hi``."""
+    return df.where(_rule("mileage", mileage=(lo, hi)))
+
+
+def filter_recent(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """Keep rows last seen in a month after the month of ``as_of - days``."""
+    return df.where(_rule("recency", as_of=as_of, lookback_days=days))
+
+
+def filter_model_year(df: DataFrame, min_gap: int = -2) -> DataFrame:
+    """Keep rows registered at most ``-min_gap`` years before their (integer) model year."""
+    return df.where(_rule("model_year", min_year_gap=min_gap))
+
+
 def clean_listings(listings: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, **rules) -> DataFrame:
     """Listings passing every cleaning rule, with ``quotes_p``; repeats kept.
 

@@ -219,3 +219,48 @@ def approx_distinct_models_by_province(clean: DataFrame, rsd: float = 0.01) -> D
 def listing_age_bands(comparable: DataFrame, width: float = 0.75, top: float = 10) -> DataFrame:
     """Comparables with their ``user_years_d`` age band."""
     return with_age_band(comparable.select(*COMPARABLE_COLUMNS), width, top)
+
+
+class MarketCounts:
+    """Every count the market job needs, from one aggregation over the clean listings.
+
+    One grouping-set aggregation yields, side by side, the count per series,
+    the count of exact comparables per trim (model name, series,
+    transmission) and the count per (brand, series, province).  Province
+    supply is the last restricted to the tracked series, which are known
+    from the trim counts, so it needs no second pass over the listings.  The
+    result has one row per group and is kept for the length of the job.
+    """
+
+    def __init__(self, clean: DataFrame, tracked_ids: DataFrame):
+        ids = tracked_ids.select("id_che300").distinct().withColumn("_tracked", F.lit(True))
+        flagged = clean.join(small_side(ids), "id_che300", "left").withColumn(
+            "_tracked", F.coalesce(F.col("_tracked"), F.lit(False))
+        )
+        sets = [["series"], ["model_name", "series", "auto", "_tracked"], ["brand", "series", "province"]]
+        self.groups = (
+            flagged.groupingSets(sets, "series", "model_name", "auto", "_tracked", "brand", "province")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.grouping("model_name").alias("_no_trim"),
+                F.grouping("brand").alias("_no_brand"),
+            )
+            .persist()
+        )
+
+    def series_counts(self) -> DataFrame:
+        rows = self.groups.where((F.col("_no_trim") == 1) & (F.col("_no_brand") == 1))
+        return rows.select("series", F.col("n").alias("count_s"))
+
+    def trim_counts(self) -> DataFrame:
+        rows = self.groups.where((F.col("_no_trim") == 0) & F.col("_tracked"))
+        return rows.select("model_name", "series", "auto", F.col("n").alias("cou"))
+
+    def province_supply(self) -> DataFrame:
+        rows = self.groups.where(F.col("_no_brand") == 0).select(
+            "brand", "series", "province", F.col("n").alias("count_n")
+        )
+        return null_safe_join(rows, small_side(tracked_series(self.trim_counts())), ["series"], "left_semi")
+
+    def release(self) -> None:
+        self.groups.unpersist()

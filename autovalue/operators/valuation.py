@@ -59,13 +59,16 @@ def province_prices(scores: DataFrame, weight: str | None = None) -> DataFrame:
     return scores.groupBy(*PROVINCE_KEY).agg(*_price_means(weight)).select(*PROVINCE_VALUATION_COLUMNS)
 
 
+def with_run_date(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Stamp every row with the run date as ``add_date``."""
+    return df.withColumn("add_date", F.lit(as_date(as_of)))
+
+
 def scenario_prices(scores: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Mean prices per model, registration date and valuation year, dated ``as_of``."""
     year = F.date_format("select_partition_month", "yyyy").alias("select_partition_month")
     return (
-        scores.groupBy(*MODEL_KEY, "select_regDate", year)
-        .agg(*_price_means())
-        .withColumn("add_date", F.lit(as_date(as_of)))
+        with_run_date(scores.groupBy(*MODEL_KEY, "select_regDate", year).agg(*_price_means()), as_of)
         .select(*SCENARIO_VALUATION_COLUMNS)
     )
 
@@ -76,9 +79,11 @@ def adhoc_prices(scores: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> Da
     Model ids and mileages pool: models sharing a name and price merge.
     """
     return (
-        scores.groupBy("select_model_name", "select_model_price", "select_regDate", "select_partition_month")
-        .agg(*_price_means())
-        .withColumn("add_date", F.lit(as_date(as_of)))
+        with_run_date(
+            scores.groupBy("select_model_name", "select_model_price", "select_regDate", "select_partition_month")
+            .agg(*_price_means()),
+            as_of,
+        )
         .select(*ADHOC_VALUATION_COLUMNS)
     )
 

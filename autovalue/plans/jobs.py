@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,26 +50,24 @@ def market_report(spark: SparkSession, source: TableSource | str, publication: P
                   as_of: _dt.date | str = DEFAULT_AS_OF, min_rows: int = 800) -> MarketResult:
     """Clean listings, pick and widen comparables, count supply; publish all three.
 
-    The clean listings feed every output, so they are persisted once.  The
-    tracked ids, trim counts and thin groups are small and broadcast after a
-    count, so the listings are only ever scanned and partially aggregated,
-    and the comparable set is built in a single pass over them.
+    The listings are read twice, never cached and never shuffled: one
+    grouping-set aggregation gives every count (series, trims, supply), and
+    one pass with broadcast lookups of the tracked ids and thin-trim keys
+    builds the comparable set.
     """
     inp = Inputs(spark, source)
-    clean = clean_listings(inp.listings, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_listings(inp.listings, as_of)
     ids = mk.tracked_model_ids(inp.config)
-    exact = mk.exact_comparables(clean, ids, cache=True)
-    counts = mk.trim_counts(exact).persist(StorageLevel.MEMORY_AND_DISK)
-    thin = mk.thin_trim_groups(counts, min_rows)
-    comparable = mk.comparable_set(clean, ids, thin, cache=True)
-    supply = mk.province_supply(mk.tracked_series_listings(clean, mk.tracked_series(counts), cache=True))
+    counts = mk.MarketCounts(clean, ids)
     try:
-        series = publication.publish(spark, "series_counts", mk.series_counts(clean), OUTPUT_SCHEMAS["series_counts"])
+        thin = mk.thin_trim_groups(counts.trim_counts(), min_rows)
+        comparable = mk.comparable_set(clean, ids, thin, cache=True)
+        series = publication.publish(spark, "series_counts", counts.series_counts(), OUTPUT_SCHEMAS["series_counts"])
         comps = publication.publish(spark, "comparables", comparable, OUTPUT_SCHEMAS["comparables"])
-        prov = publication.publish(spark, "province_supply", supply, OUTPUT_SCHEMAS["province_supply"])
+        prov = publication.publish(spark, "province_supply", counts.province_supply(),
+                                   OUTPUT_SCHEMAS["province_supply"])
     finally:
-        counts.unpersist()
-        clean.unpersist()
+        counts.release()
     return MarketResult(series, comps, prov)
 
 

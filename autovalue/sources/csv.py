@@ -8,9 +8,9 @@ blanks are kept: they are part of the text keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructType
 
 from autovalue.schemas import ADHOC_REQUESTS
 
@@ -35,20 +35,6 @@ _READ_OPTIONS = {
 _EMPTY_MARK = "\u0001"
 
 
-def _field(c: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
-        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-        special = (F.instr(c, ",") > 0) | (F.instr(c, '"') > 0) | (F.instr(c, "\r") > 0) | (F.instr(c, "\n") > 0)
-        text = F.when(c == F.lit(""), F.lit('""')).when(special, quoted).otherwise(c)
-    elif isinstance(kind, (TimestampNTZType, TimestampType)):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    elif isinstance(kind, DateType):
-        text = c.cast("string")
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit(""))
-
-
 def _header_text(names: list[str]) -> str:
     out = []
     for n in names:
@@ -56,6 +42,20 @@ def _header_text(names: list[str]) -> str:
     return ",".join(out)
 
 
+# Field formatting of one line: quote only when needed, double inner quotes,
+# "" for an empty string, nothing for NULL, blanks kept, ISO dates.
+_FORMAT = {
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": '""',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
 #: Low bits of ``monotonically_increasing_id``: the row's position in its partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -63,15 +63,16 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write ``df`` as a header CSV file set to folder ``path``, replacing it.
 
-    Lines are formatted by column expressions and written verbatim by the
-    text writer, so a line break inside a value is kept exactly.  Each task
-    writes one part file whose first line carries the header (the first row
-    of a partition is the one whose ``monotonically_increasing_id`` has zero
-    low bits), so the export scales with the data, needs no extra pass, and
-    every file can be bulk-loaded on its own.  ``order_by`` sorts the rows.
+    Each row becomes one line with ``to_csv`` (which leaves line breaks inside
+    quoted values as they are) and the text writer ends lines with CR LF.
+    Each task writes one part file whose first line carries the header (the
+    first row of a partition is the one whose ``monotonically_increasing_id``
+    has zero low bits), so the export scales with the data, needs no extra
+    pass, and every file can be bulk-loaded on its own.  ``order_by`` sorts
+    the rows.
     """
     out = df.orderBy(*order_by) if order_by else df
-    line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType) for f in out.schema.fields])
+    line = F.to_csv(F.struct(*[F.col(c) for c in out.columns]), _FORMAT)
     first = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))) == 0
     header = _header_text(out.columns) + "\r\n"
     value = F.when(first, F.concat(F.lit(header), line)).otherwise(line).alias("value")

@@ -50,3 +50,12 @@ def test_empty_inputs_give_empty_tables_with_their_columns(spark, scratch):
     assert summary == {t: 0 for t in OUTPUT_SCHEMAS}
     for t, schema in OUTPUT_SCHEMAS.items():
         assert pub.primary.read(spark, t, schema).columns == schema.names
+
+
+def test_market_counts_equal_the_separate_queries(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    result = jobs.market_report(spark, d, publication(scratch))
+    for published, separate in ((result.series_counts, queries.series_counts(spark, d)),
+                                (result.province_supply, queries.province_supply(spark, d)),
+                                (result.comparables, queries.comparables(spark, d))):
+        assert published.exceptAll(separate).count() == 0 and separate.exceptAll(published).count() == 0
