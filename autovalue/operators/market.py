@@ -169,6 +169,45 @@ def retention_by_age_band(clean: DataFrame, width: float = 0.75, top: float = 10
     )
 
 
+def retention_curve(comparable: DataFrame, width: float = 0.75, top: float = 10) -> DataFrame:
+    """Rows and exact mean retention of the comparable set per (series, age band).
+
+    Widened rows weigh in as often as they appear in the set, so the curve
+    describes exactly the listings the prices are compared with.
+    """
+    return (
+        listing_age_bands(comparable, width, top)
+        .groupBy("series", "user_years_d")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            strict_mean("quotes_p", input_scale=2, scale=2, precision=10).alias("mean_quotes_p"),
+        )
+    )
+
+
+def widening_gain(clean: DataFrame, thin: DataFrame, cache: bool = False) -> DataFrame:
+    """For each thin trim: its exact comparables and the rows widening adds for it.
+
+    ``widened_rows`` counts the clean listings matching the trim's key
+    (series, transmission, model year from the trim name; NULL matches
+    nothing), which the comparable set adds once for this trim.
+    """
+    keyed = thin.withColumn("model_year", F.substring("model_name", 1, 4))
+    keys = small_side(keyed.select(*WIDENING_KEY).distinct(), cache=cache)
+    rows = (
+        clean.join(keys, WIDENING_KEY, "left_semi")
+        .groupBy(*WIDENING_KEY)
+        .agg(F.count(F.lit(1)).alias("widened_rows"))
+    )
+    return keyed.join(rows, WIDENING_KEY, "left").select(
+        "model_name",
+        "series",
+        "auto",
+        F.col("cou").alias("exact_rows"),
+        F.coalesce(F.col("widened_rows"), F.lit(0)).cast("bigint").alias("widened_rows"),
+    )
+
+
 def series_comparables_raw(listings: DataFrame, config: DataFrame, catalog: DataFrame,
                            cache: bool = False) -> DataFrame:
     """Uncleaned listings of every series holding a tracked catalogue model.

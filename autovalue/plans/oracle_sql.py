@@ -161,6 +161,17 @@ RETENTION_BY_AGE_BAND = (
     f"FROM (SELECT *, {_BAND} AS user_years_d FROM ({CLEAN_LISTINGS}) c) b GROUP BY series, user_years_d"
 )
 
+RETENTION_CURVE_BY_SERIES = (
+    f"SELECT series, user_years_d, COUNT(*) AS listings, {strict_mean('quotes_p', 2, 2, 10)} AS mean_quotes_p "
+    f"FROM ({LISTING_AGE_BANDS}) b GROUP BY series, user_years_d"
+)
+
+THIN_TRIM_WIDENING_GAIN = (
+    "SELECT g.model_name, g.series, g.auto, g.cou AS exact_rows, "
+    f"(SELECT COUNT(*) FROM ({CLEAN_LISTINGS}) c WHERE c.series = g.series AND c.auto = g.auto "
+    f"AND c.model_year = substr(g.model_name, 1, 4)) AS widened_rows FROM ({THIN_TRIM_GROUPS}) g"
+)
+
 SERIES_COMPARABLES_RAW = (
     "SELECT car_platform, id_che300, brand, series, model_name, model_price, color, auto, location, "
     "province, regional, regDate, user_years, mile, quotes FROM listings WHERE series IN "

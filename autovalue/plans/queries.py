@@ -158,6 +158,19 @@ def retention_by_age_band(spark: SparkSession, data_dir: str, as_of: Day = DEFAU
     return mk.retention_by_age_band(_clean_rows(spark, data_dir, as_of))
 
 
+def retention_curve_by_series(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
+                              min_rows: int = 800) -> DataFrame:
+    """Retention curve of the comparable set per series and age band."""
+    return mk.retention_curve(comparables(spark, data_dir, as_of, min_rows))
+
+
+def thin_trim_widening_gain(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
+                            min_rows: int = 800) -> DataFrame:
+    """Exact and widened row counts of every thin trim."""
+    _, clean, exact = _exact(spark, data_dir, as_of)
+    return mk.widening_gain(clean, mk.thin_trim_groups(mk.trim_counts(exact), min_rows), cache=True)
+
+
 def series_comparables_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned listings of every series holding a tracked catalogue model."""
     inp = Inputs(spark, data_dir)
