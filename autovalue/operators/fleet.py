@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from autovalue import DEFAULT_AS_OF
 from autovalue.functions import as_date, years_between
 from autovalue.operators.joins import small_side
-from autovalue.schemas import LEDGER_COLUMNS, REQUEST_COLUMNS
+from autovalue.schemas import LEDGER_COLUMNS
 
 #: Registration date that marks an unknown date in the fleet table.
 UNKNOWN_REG_DATE = _dt.date(1899, 12, 31)
@@ -179,10 +179,6 @@ def fleet_requests(raw: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, per_ye
     return with_assumed_mileage(fill_valuation_date(repaired, as_of), per_year)
 
 
-def request_view(df: DataFrame) -> DataFrame:
-    return df.select(*REQUEST_COLUMNS)
-
-
 def as_scored_requests(requests: DataFrame) -> DataFrame:
     """Requests with the mileage type every scored request carries, ``decimal(10,2)``."""
     return requests.withColumn("select_mile", F.col("select_mile").cast("decimal(10,2)"))

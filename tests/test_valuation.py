@@ -81,3 +81,15 @@ def test_scores_share_one_schema(spark, data_root):
     for df in (queries.adhoc_scores(spark, d), queries.scenario_scores(spark, d),
                queries.fleet_scores(spark, d).drop("car_id")):
         assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == expected
+
+
+def test_key_level_valuation_equals_joining_every_vehicle_to_the_ledger(spark, data_root):
+    from autovalue.operators.fleet import ledger
+    from autovalue.operators.valuation import attach_ledger
+
+    d = f"{data_root}/odd"
+    inp = Inputs(spark, d)
+    direct = attach_ledger(vehicle_prices(queries.fleet_scores(spark, d)), ledger(inp.fleet, inp.financials))
+    keyed = queries.fleet_valuation(spark, d)
+    assert direct.columns == keyed.columns
+    assert direct.exceptAll(keyed).count() == 0 and keyed.exceptAll(direct).count() == 0
