@@ -2,7 +2,7 @@
 
 The valuation jobs accept any scorer.  This module trains a Spark ML
 pipeline on the market (retention share explained by age, mileage and
-province) and adapts the fitted ``PipelineModel`` to the scorer contract:
+province) and adapts the fitted ``PipelineModel`` to the scorer interface:
 each request is expanded over the model's provinces, featurised with column
 expressions and scored by ``transform``, all inside Spark.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, in DuckDB's dialect.
+"""Plain SQL statements of the named queries, in DuckDB's dialect.
 
 Each constant states in plain SQL what the query of the same name returns
 over the input tables (registered as views under their own names), for the
@@ -344,7 +344,7 @@ ADHOC_REPORT = ADHOC_VALUATION
 
 ADHOC_REQUESTS_CSV = "SELECT select_model_id, select_regDate, select_mile, select_partition_month FROM adhoc_requests"
 
-#: Query name to its reference SQL.
+#: Query name to its SQL statement.
 ORACLES: dict[str, str] = {
     name.lower(): value
     for name, value in dict(globals()).items()

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL run in DuckDB, as a multiset."""
+"""Every query with a SQL statement equals that statement run in DuckDB, as a multiset."""
 
 import pytest
 
@@ -19,7 +19,7 @@ def library_query(name):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(set(ORACLES) - NEEDS_INPUT_FILES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_its_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     con = duckdb_over(data_dir)
     expected = con.execute(ORACLES[name]).fetchall()

@@ -6,7 +6,7 @@ from autovalue.operators.trained_model import model_provinces, pipeline_scorer,
 from autovalue.plans.inputs import Inputs
 
 
-def test_pipeline_scorer_meets_the_scorer_contract(spark, data_root):
+def test_pipeline_scorer_meets_the_scorer_interface(spark, data_root):
     inp = Inputs(spark, f"{data_root}/sf0.001")
     model = train_retention_model(clean_listings(inp.listings))
     provinces = model_provinces(model)
