@@ -117,7 +117,10 @@ class FleetValuation:
     """
 
     def __init__(self, requests: DataFrame, scorer: Scorer, cache: bool = True):
-        self.requests = requests
+        # Requests feed both the key scoring and the per-car join; with
+        # ``cache`` they are kept (a few narrow columns per request) so the
+        # fleet is not read again for the second use.
+        self.requests = requests.persist() if cache else requests
         keyed = spread(requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests")), *REQUEST_KEY)
         scores = scorer(keyed.select("select_model_id", "select_regDate", "select_mile",
                                      "select_partition_month", "_requests"))
@@ -150,6 +153,7 @@ class FleetValuation:
 
     def release(self) -> None:
         self.scores.unpersist()
+        self.requests.unpersist()
 
 
 def sold_price_backtest(valuation: DataFrame, unit: int = PRICE_UNIT) -> DataFrame:
