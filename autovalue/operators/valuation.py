@@ -121,10 +121,11 @@ class FleetValuation:
         # ``cache`` they are kept (a few narrow columns per request) so the
         # fleet is not read again for the second use.
         self.requests = requests.persist() if cache else requests
-        keyed = spread(requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests")), *REQUEST_KEY)
+        keyed = spread(self.requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests")), *REQUEST_KEY)
         scores = scorer(keyed.select("select_model_id", "select_regDate", "select_mile",
                                      "select_partition_month", "_requests"))
         self.scores = scores.persist() if cache else scores
+        self._key_prices: DataFrame | None = None
 
     def province_valuation(self) -> DataFrame:
         return province_prices(self.scores, weight="_requests")
@@ -136,7 +137,9 @@ class FleetValuation:
         cars = self.requests.select("car_id", *REQUEST_KEY, *CAR_COLUMNS).repartition("car_id").dropDuplicates()
         # The key set grows with models and dates, not with cars; it is
         # broadcast only when a count shows it fits.
-        priced = null_safe_join(cars, small_side(self.key_prices(), cache=True), REQUEST_KEY, "inner")
+        if self._key_prices is None:
+            self._key_prices = small_side(self.key_prices(), cache=True)
+        priced = null_safe_join(cars, self._key_prices, REQUEST_KEY, "inner")
         cols = VEHICLE_PRICE_COLUMNS + (CAR_COLUMNS if with_car_columns else [])
         return priced.select(*cols)
 
@@ -152,8 +155,10 @@ class FleetValuation:
         return mark_unsold(joined).select(*FLEET_VALUATION_COLUMNS)
 
     def release(self) -> None:
-        self.scores.unpersist()
-        self.requests.unpersist()
+        """Drop what the valuation kept in memory."""
+        for df in (self.scores, self.requests, self._key_prices):
+            if df is not None:
+                df.unpersist()
 
 
 def sold_price_backtest(valuation: DataFrame, unit: int = PRICE_UNIT) -> DataFrame:
