@@ -50,10 +50,10 @@ def market_report(spark: SparkSession, source: TableSource | str, publication: P
                   as_of: _dt.date | str = DEFAULT_AS_OF, min_rows: int = 800) -> MarketResult:
     """Clean listings, pick and widen comparables, count supply; publish all three.
 
-    The listings are read twice, never cached and never shuffled: one
-    grouping-set aggregation gives every count (series, trims, supply), and
-    one pass with broadcast lookups of the tracked ids and thin-trim keys
-    builds the comparable set.
+    The listings are read twice, never cached, and shuffled only as partial
+    aggregates: one grouping-set aggregation gives every count (series,
+    trims, supply), and one pass with broadcast lookups of the tracked ids
+    and thin-trim keys builds the comparable set.
     """
     inp = Inputs(spark, source)
     clean = clean_listings(inp.listings, as_of)
