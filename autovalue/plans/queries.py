@@ -1,10 +1,10 @@
 """One function per named query, each of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``.
-Every function reads whole tables and returns a lazy DataFrame; those that
-publish (the reports, exports and streams) write under the session's work
-folder (``autovalue.work.dir``, or below ``spark.checkpoint.dir``) and return
-what they published, read back.
+Every function reads whole tables.  Most return a lazy DataFrame; those that
+publish (the seven output tables, the reports, exports and streams) write
+under the session's work folder (``autovalue.work.dir``, or below
+``spark.checkpoint.dir``) and return what they published, read back.
 """
 
 from __future__ import annotations
@@ -33,13 +33,20 @@ from autovalue.operators.valuation import (
 from autovalue.plans import jobs
 from autovalue.plans.inputs import Inputs
 from autovalue.operators.fleet import as_scored_requests
-from autovalue.schemas import CLEAN_COLUMNS, COMPARABLES_OUT, COMPARABLE_COLUMNS, REQUEST_COLUMNS
+from autovalue.schemas import CLEAN_COLUMNS, COMPARABLES_OUT, COMPARABLE_COLUMNS, OUTPUT_SCHEMAS, REQUEST_COLUMNS
 from autovalue.sources.csv import export_csv, read_csv_table
+from autovalue.sources.targets import Publication
 from autovalue.sources.workspace import work_root
 
 Day = _dt.date | str
 
 
+def _published(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Replace ``table`` in the session's primary target, export it as CSV, return what was written."""
+    full = jobs.default_publication(spark)
+    return Publication(primary=full.primary, csv_root=full.csv_root).publish(spark, table, df, OUTPUT_SCHEMAS[table])
+
+
 def _clean_rows(spark: SparkSession, data_dir: str, as_of: Day) -> DataFrame:
     return _clean(Inputs(spark, data_dir).listings, as_of)
 
@@ -62,8 +69,8 @@ def listing_rejects(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_
 
 
 def series_counts(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
-    """Clean listing count per series."""
-    return mk.series_counts(_clean_rows(spark, data_dir, as_of))
+    """Clean listing count per series; replaces its target table and CSV export."""
+    return _published(spark, "series_counts", mk.series_counts(_clean_rows(spark, data_dir, as_of)))
 
 
 def tracked_model_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +108,18 @@ def widened_listings(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS
     return mk.widened_listings(clean, thin, cache=True)
 
 
-def comparables(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
-                min_rows: int = 800) -> DataFrame:
-    """Exact comparables plus the widened listings of thin trims."""
+def _comparables(spark: SparkSession, data_dir: str, as_of: Day, min_rows: int) -> DataFrame:
     inp, clean, exact = _exact(spark, data_dir, as_of)
     thin = mk.thin_trim_groups(mk.trim_counts(exact), min_rows)
     return mk.comparable_set(clean, mk.tracked_model_ids(inp.config), thin, cache=True)
 
 
+def comparables(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
+                min_rows: int = 800) -> DataFrame:
+    """Exact comparables plus the widened listings of thin trims; replaces its target table and CSV export."""
+    return _published(spark, "comparables", _comparables(spark, data_dir, as_of, min_rows))
+
+
 def comparables_deduped(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
                         min_rows: int = 800) -> DataFrame:
     """The comparable set with each clean listing at most once."""
@@ -129,8 +140,8 @@ def tracked_series_listings(spark: SparkSession, data_dir: str, as_of: Day = DEF
 
 
 def province_supply(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
-    """Clean listings of tracked series per brand, series and province."""
-    return mk.province_supply(tracked_series_listings(spark, data_dir, as_of))
+    """Clean listings of tracked series per brand, series and province; replaces its target table and CSV export."""
+    return _published(spark, "province_supply", mk.province_supply(tracked_series_listings(spark, data_dir, as_of)))
 
 
 def widening_shared_keys(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
@@ -150,7 +161,7 @@ def tracked_model_coverage(spark: SparkSession, data_dir: str, as_of: Day = DEFA
 def listing_age_bands(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
                       min_rows: int = 800) -> DataFrame:
     """Comparables labelled with their age band."""
-    return mk.listing_age_bands(comparables(spark, data_dir, as_of, min_rows))
+    return mk.listing_age_bands(_comparables(spark, data_dir, as_of, min_rows))
 
 
 def retention_by_age_band(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
@@ -161,7 +172,7 @@ def retention_by_age_band(spark: SparkSession, data_dir: str, as_of: Day = DEFAU
 def retention_curve_by_series(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
                               min_rows: int = 800) -> DataFrame:
     """Retention curve of the comparable set per series and age band."""
-    return mk.retention_curve(comparables(spark, data_dir, as_of, min_rows))
+    return mk.retention_curve(_comparables(spark, data_dir, as_of, min_rows))
 
 
 def thin_trim_widening_gain(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
@@ -295,19 +306,23 @@ def vehicle_prices(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_O
 
 
 def province_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
-    """Mean model prices per province, weighted by request count."""
-    return _fleet_valuation(spark, data_dir, as_of)[1].province_valuation()
+    """Mean model prices per province, weighted by request count; replaces its target table and CSV export."""
+    return _published(spark, "province_valuation", _fleet_valuation(spark, data_dir, as_of)[1].province_valuation())
 
 
-def fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
-    """Per-vehicle valuation with project and money fields."""
+def _vehicle_valuation(spark: SparkSession, data_dir: str, as_of: Day) -> DataFrame:
     inp, valuation = _fleet_valuation(spark, data_dir, as_of)
     return valuation.fleet_valuation(inp.financials)
 
 
+def fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Per-vehicle valuation with project and money fields; replaces its target table and CSV export."""
+    return _published(spark, "fleet_valuation", _vehicle_valuation(spark, data_dir, as_of))
+
+
 def sold_price_backtest(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Predicted against realised sale prices, per project."""
-    return _backtest(fleet_valuation(spark, data_dir, as_of))
+    return _backtest(_vehicle_valuation(spark, data_dir, as_of))
 
 
 def price_model_fit(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
@@ -400,5 +415,5 @@ def weekly_refresh(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_O
 def comparables_csv_export(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Export the comparable set as header CSV; returns the file read back."""
     path = work_root(spark) + "/exports/comparables"
-    export_csv(comparables(spark, data_dir, as_of).select(*COMPARABLE_COLUMNS), path)
+    export_csv(_comparables(spark, data_dir, as_of, 800).select(*COMPARABLE_COLUMNS), path)
     return read_csv_table(spark, path, COMPARABLES_OUT)

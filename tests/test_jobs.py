@@ -59,3 +59,16 @@ def test_market_counts_equal_the_separate_queries(spark, data_root, scratch):
                                 (result.province_supply, queries.province_supply(spark, d)),
                                 (result.comparables, queries.comparables(spark, d))):
         assert published.exceptAll(separate).count() == 0 and separate.exceptAll(published).count() == 0
+
+
+def test_output_queries_publish_their_tables(spark, data_root):
+    from autovalue.sources.csv import read_csv_table
+
+    d = f"{data_root}/sf0.001"
+    pub = jobs.default_publication(spark)
+    for name in ("series_counts", "province_supply", "province_valuation"):
+        returned = getattr(queries, name)(spark, d)
+        stored = pub.primary.read(spark, name, OUTPUT_SCHEMAS[name])
+        exported = read_csv_table(spark, f"{pub.csv_root}/{name}", OUTPUT_SCHEMAS[name])
+        for other in (stored, exported):
+            assert returned.exceptAll(other).count() == 0 and other.exceptAll(returned).count() == 0
