@@ -24,6 +24,7 @@ from autovalue.schemas import (
     SCENARIO_VALUATION_COLUMNS,
     VEHICLE_PRICE_COLUMNS,
 )
+from autovalue.sources.workspace import keep
 
 VEHICLE_KEY = ["car_id", "select_model_id", "select_model_name", "select_model_price",
                "select_regDate", "select_partition_month", "select_mile"]
@@ -124,7 +125,8 @@ class FleetValuation:
         keyed = spread(self.requests.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_requests")), *REQUEST_KEY)
         scores = scorer(keyed.select("select_model_id", "select_regDate", "select_mile",
                                      "select_partition_month", "_requests"))
-        self.scores = scores.persist() if cache else scores
+        # The scores feed two outputs; they are kept reliably (see ``keep``).
+        self.scores = keep(scores) if cache else scores
         self._key_prices: DataFrame | None = None
 
     def province_valuation(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,17 @@ def work_root(spark: SparkSession) -> str:
         return checkpoint_root(spark).rstrip("/") + "/autovalue"
     except RuntimeError:
         return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/autovalue"
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once for several later uses, surviving executor loss.
+
+    With a checkpoint folder configured the rows are written there by an eager
+    ``checkpoint()``: a lost executor costs nothing and the lineage is cut.
+    Without one the rows are persisted, and lost blocks are recomputed.
+    """
+    try:
+        checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df.persist()
+    return df.checkpoint(eager=True)
