@@ -18,9 +18,9 @@ from autovalue.operators import audits
 from autovalue.operators import fleet as fl
 from autovalue.operators import market as mk
 from autovalue.operators.fitting import fit_price_model, fitted_coefficients
+from autovalue.operators.joins import spread
 from autovalue.operators.listings import clean_listings as _clean
 from autovalue.operators.listings import listing_rejects as _rejects
-from autovalue.operators.joins import spread
 from autovalue.operators.listings import with_retention
 from autovalue.operators.scoring import linear_scorer
 from autovalue.operators.trained_model import listing_requests, pipeline_scorer, train_retention_model
@@ -28,11 +28,10 @@ from autovalue.operators.valuation import (
     FleetValuation,
     adhoc_prices,
     scenario_prices,
-    sold_price_backtest as _backtest,
 )
+from autovalue.operators.valuation import sold_price_backtest as _backtest
 from autovalue.plans import jobs
 from autovalue.plans.inputs import Inputs
-from autovalue.operators.fleet import as_scored_requests
 from autovalue.schemas import CLEAN_COLUMNS, COMPARABLES_OUT, COMPARABLE_COLUMNS, OUTPUT_SCHEMAS, REQUEST_COLUMNS
 from autovalue.sources.csv import export_csv, read_csv_table
 from autovalue.sources.targets import Publication
@@ -377,7 +376,7 @@ def scenario_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_
 def adhoc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad hoc requests scored as given in every province."""
     inp = Inputs(spark, data_dir)
-    return linear_scorer(inp.catalog, inp.coefficients)(as_scored_requests(inp.adhoc_requests))
+    return linear_scorer(inp.catalog, inp.coefficients)(fl.as_scored_requests(inp.adhoc_requests))
 
 
 def adhoc_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
