@@ -6,7 +6,8 @@
         --as-of 2018-09-17 [--jobs market,fleet]
 
 Inputs are read as ``<source>/<table>.parquet``.  The run prints one line per
-published table with its row count.
+published table with its row count.  ``--keep-history`` also keeps the
+fleet valuation as a dated snapshot.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--csv", default=None, help="folder for header CSV exports")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="run date, yyyy-mm-dd")
     parser.add_argument("--jobs", default=",".join(JOBS), help=f"comma-separated subset of {','.join(JOBS)}")
+    parser.add_argument("--keep-history", action="store_true", help="also keep the fleet valuation per run date")
     return parser.parse_args(argv)
 
 
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
         csv_root=args.csv,
     )
     jobs = tuple(j.strip() for j in args.jobs.split(",") if j.strip())
-    summary = weekly_refresh(session, ParquetFolder(args.source), publication, as_date(args.as_of), jobs)
+    summary = weekly_refresh(session, ParquetFolder(args.source), publication, as_date(args.as_of), jobs,
+                             keep_history=args.keep_history)
     # The summary has one row per published table (at most seven).
     counts = [(r.table_name, r.rows) for r in summary.collect()]
     for table, rows in counts:

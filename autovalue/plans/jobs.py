@@ -23,7 +23,7 @@ from autovalue.operators.listings import clean_listings
 from autovalue.operators.scoring import Scorer, linear_scorer
 from autovalue.operators.valuation import FleetValuation, adhoc_prices, scenario_prices
 from autovalue.plans.inputs import Inputs
-from autovalue.schemas import OUTPUT_SCHEMAS
+from autovalue.schemas import FLEET_VALUATION_HISTORY_OUT, OUTPUT_SCHEMAS
 from autovalue.sources.tables import TableSource
 from autovalue.sources.targets import FileTarget, Publication
 from autovalue.sources.workspace import work_root
@@ -85,8 +85,14 @@ def build_fleet_requests(inp: Inputs, as_of: _dt.date | str = DEFAULT_AS_OF) ->
 
 
 def fleet_report(spark: SparkSession, source: TableSource | str, publication: Publication,
-                 as_of: _dt.date | str = DEFAULT_AS_OF, scorer: Scorer | None = None) -> FleetResult:
-    """Build, repair and score fleet requests; publish vehicle and province valuations."""
+                 as_of: _dt.date | str = DEFAULT_AS_OF, scorer: Scorer | None = None,
+                 keep_history: bool = False) -> FleetResult:
+    """Build, repair and score fleet requests; publish vehicle and province valuations.
+
+    With ``keep_history`` the vehicle valuation is also added to the
+    ``fleet_valuation_history`` snapshot table under the run date, copied from
+    the published table rather than recomputed.
+    """
     inp = Inputs(spark, source)
     scorer = scorer or linear_scorer(inp.catalog, inp.coefficients)
     valuation = FleetValuation(build_fleet_requests(inp, as_of), scorer)
@@ -97,9 +103,19 @@ def fleet_report(spark: SparkSession, source: TableSource | str, publication: Pu
                                         OUTPUT_SCHEMAS["fleet_valuation"])
     finally:
         valuation.release()
+    if keep_history:
+        publish_fleet_history(spark, publication, fleet_out, as_of)
     return FleetResult(fleet_out, prov)
 
 
+def publish_fleet_history(spark: SparkSession, publication: Publication, valuation: DataFrame,
+                          as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the run date's snapshot of ``fleet_valuation_history``; other dates stay."""
+    day = as_date(as_of)
+    stamped = valuation.withColumn("add_date", F.lit(day))
+    return publication.publish(spark, "fleet_valuation_history", stamped, FLEET_VALUATION_HISTORY_OUT, as_of=day)
+
+
 def scenario_valuation_rows(inp: Inputs, as_of: _dt.date | str = DEFAULT_AS_OF,
                             scorer: Scorer | None = None) -> DataFrame:
     scorer = scorer or linear_scorer(inp.catalog, inp.coefficients)
@@ -137,12 +153,13 @@ JOBS = ("market", "fleet", "scenario", "adhoc")
 
 def weekly_refresh(spark: SparkSession, source: TableSource | str, publication: Publication,
                    as_of: _dt.date | str = DEFAULT_AS_OF, jobs: tuple[str, ...] = JOBS,
-                   scorer: Scorer | None = None) -> DataFrame:
+                   scorer: Scorer | None = None, keep_history: bool = False) -> DataFrame:
     """Run the chosen jobs with one run date and publish their seven outputs.
 
     Every publication replaces its target or its run-date snapshot, so after
     a stop part-way through, running again with the same ``as_of`` leaves
-    every target exactly as one clean run would.  Returns one row per
+    every target exactly as one clean run would.  With ``keep_history`` the
+    fleet valuation is also kept as a dated snapshot.  Returns one row per
     published table with its row count in the primary target.
     """
     day = as_date(as_of)
@@ -153,8 +170,12 @@ def weekly_refresh(spark: SparkSession, source: TableSource | str, publication:
             published.update(series_counts=m.series_counts, comparables=m.comparables,
                               province_supply=m.province_supply)
         elif job == "fleet":
-            f = fleet_report(spark, source, publication, day, scorer)
+            f = fleet_report(spark, source, publication, day, scorer, keep_history)
             published.update(fleet_valuation=f.fleet_valuation, province_valuation=f.province_valuation)
+            if keep_history:
+                published["fleet_valuation_history"] = publication.primary.read(
+                    spark, "fleet_valuation_history", FLEET_VALUATION_HISTORY_OUT
+                ).where(F.col("add_date") == F.lit(day))
         elif job == "scenario":
             published["scenario_valuation"] = scenario_report(spark, source, publication, day, scorer)
         elif job == "adhoc":

@@ -301,6 +301,8 @@ FLEET_VALUATION = (
 )
 FLEET_REPORT = FLEET_VALUATION
 
+FLEET_VALUATION_HISTORY = f"SELECT *, DATE '2018-09-17' AS add_date FROM ({FLEET_VALUATION}) v"
+
 SOLD_PRICE_BACKTEST = (
     "SELECT project_name, COUNT(*) AS cars, "
     f"{strict_mean('abs(err)', 2, 2, 18)} AS mean_abs_error, {strict_mean('err', 2, 2, 18)} AS mean_error FROM ("

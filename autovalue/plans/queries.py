@@ -319,6 +319,12 @@ def fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_
     return _published(spark, "fleet_valuation", _vehicle_valuation(spark, data_dir, as_of))
 
 
+def fleet_valuation_history(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """The vehicle valuation added to its dated history under the run date; returns this date's rows."""
+    return jobs.publish_fleet_history(spark, jobs.default_publication(spark),
+                                      _vehicle_valuation(spark, data_dir, as_of), as_of)
+
+
 def sold_price_backtest(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Predicted against realised sale prices, per project."""
     return _backtest(_vehicle_valuation(spark, data_dir, as_of))

@@ -186,6 +186,8 @@ ADHOC_VALUATION_OUT = struct(
     "select_partition_month DATE, fb_price DECIMAL(12,2), pm_price DECIMAL(12,2), add_date DATE"
 )
 
+FLEET_VALUATION_HISTORY_OUT = StructType(list(FLEET_VALUATION_OUT.fields) + list(struct("add_date DATE").fields))
+
 OUTPUT_SCHEMAS: dict[str, StructType] = {
     "series_counts": SERIES_COUNTS_OUT,
     "comparables": COMPARABLES_OUT,

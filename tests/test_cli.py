@@ -8,3 +8,9 @@ def test_command_line_publishes_the_chosen_jobs(spark, data_root, scratch):
                         "--csv", f"{scratch}/c", "--jobs", "market,scenario"], spark=spark))
     assert set(counts) == {"series_counts", "comparables", "province_supply", "scenario_valuation"}
     assert counts["scenario_valuation"] == queries.scenario_valuation(spark, d).count()
+
+
+def test_command_line_keeps_fleet_history_on_request(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    counts = dict(main(["--source", d, "--primary", f"{scratch}/p", "--jobs", "fleet", "--keep-history"], spark=spark))
+    assert counts["fleet_valuation_history"] == counts["fleet_valuation"]

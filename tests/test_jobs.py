@@ -72,3 +72,19 @@ def test_output_queries_publish_their_tables(spark, data_root):
         exported = read_csv_table(spark, f"{pub.csv_root}/{name}", OUTPUT_SCHEMAS[name])
         for other in (stored, exported):
             assert returned.exceptAll(other).count() == 0 and other.exceptAll(returned).count() == 0
+
+
+def test_fleet_history_keeps_one_copy_per_run_date(spark, data_root, scratch):
+    from autovalue.schemas import FLEET_VALUATION_HISTORY_OUT
+
+    d = f"{data_root}/sf0.001"
+    pub = publication(scratch)
+    first, second = dt.date(2018, 9, 10), dt.date(2018, 9, 17)
+    for day in (first, second, second):
+        jobs.fleet_report(spark, d, pub, day, keep_history=True)
+    history = pub.primary.read(spark, "fleet_valuation_history", FLEET_VALUATION_HISTORY_OUT)
+    per_day = {r.add_date: r.n for r in history.groupBy("add_date").count().withColumnRenamed("count", "n").collect()}
+    current = pub.primary.read(spark, "fleet_valuation", OUTPUT_SCHEMAS["fleet_valuation"]).count()
+    assert per_day == {first: per_day[first], second: current}
+    replica = pub.replicas[0].read(spark, "fleet_valuation_history", FLEET_VALUATION_HISTORY_OUT)
+    assert replica.exceptAll(history).count() == 0 and history.exceptAll(replica).count() == 0
