@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -90,9 +91,23 @@ def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+SERIES_LOG = struct("series STRING, count_s BIGINT, batch_id BIGINT")
+SUPPLY_LOG = struct("brand STRING, series STRING, province STRING, count_n BIGINT, tracked_rows BIGINT, batch_id BIGINT")
+
+
+def _read_log(spark: SparkSession, changelog_dir: str, schema: StructType) -> DataFrame:
+    """The change log, or no rows if the stream has not committed a batch yet."""
+    try:
+        return spark.read.schema(schema).parquet(changelog_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def current_series_counts(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The current series counts: the latest logged count of each series."""
-    log = spark.read.parquet(changelog_dir)
+    log = _read_log(spark, changelog_dir, SERIES_LOG)
     return _latest(log, ["series"], ["count_s"]).select(*OUTPUT_SCHEMAS["series_counts"].names)
 
 
@@ -121,7 +136,7 @@ def run_province_supply(stream: DataFrame, config: DataFrame, changelog_dir: str
 def current_province_supply(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current supply counts of the tracked series from the change log."""
     keys = ["brand", "series", "province"]
-    state = _latest(spark.read.parquet(changelog_dir), keys, ["count_n", "tracked_rows"])
+    state = _latest(_read_log(spark, changelog_dir, SUPPLY_LOG), keys, ["count_n", "tracked_rows"])
     tracked = state.where(F.col("tracked_rows") > 0).select("series").distinct()
     return null_safe_join(state, tracked, ["series"], "left_semi").select(*keys, "count_n")
 

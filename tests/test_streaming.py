@@ -50,3 +50,14 @@ def test_streams_survive_a_restart_and_equal_the_batch_results(spark, data_root,
     assert same(read_clean_sink(spark, f"{scratch}/sink"), queries.clean_listings(spark, d))
     assert same(current_series_counts(spark, f"{scratch}/log_series"), queries.series_counts(spark, d))
     assert same(current_province_supply(spark, f"{scratch}/log_supply"), queries.province_supply(spark, d))
+
+
+def test_counts_are_empty_before_the_first_batch(spark, data_root, scratch):
+    os.makedirs(f"{scratch}/empty_source")
+    cfg = Inputs(spark, f"{data_root}/sf0.001").config
+    run_series_counts(listings_stream(spark, f"{scratch}/empty_source"), f"{scratch}/log_s", f"{scratch}/ck_s")
+    run_province_supply(listings_stream(spark, f"{scratch}/empty_source"), cfg, f"{scratch}/log_p", f"{scratch}/ck_p")
+    series = current_series_counts(spark, f"{scratch}/log_s")
+    supply = current_province_supply(spark, f"{scratch}/log_p")
+    assert series.count() == 0 and series.columns == ["series", "count_s"]
+    assert supply.count() == 0 and supply.columns == ["brand", "series", "province", "count_n"]
