@@ -10,6 +10,7 @@ the clock.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,35 +154,49 @@ JOBS = ("market", "fleet", "scenario", "adhoc")
 
 def weekly_refresh(spark: SparkSession, source: TableSource | str, publication: Publication,
                    as_of: _dt.date | str = DEFAULT_AS_OF, jobs: tuple[str, ...] = JOBS,
-                   scorer: Scorer | None = None, keep_history: bool = False) -> DataFrame:
+                   scorer: Scorer | None = None, keep_history: bool = False,
+                   concurrent: bool = True) -> DataFrame:
     """Run the chosen jobs with one run date and publish their seven outputs.
 
-    Every publication replaces its target or its run-date snapshot, so after
-    a stop part-way through, running again with the same ``as_of`` leaves
-    every target exactly as one clean run would.  With ``keep_history`` the
-    fleet valuation is also kept as a dated snapshot.  Returns one row per
-    published table with its row count in the primary target.
+    The jobs read shared inputs but write disjoint tables, so with
+    ``concurrent`` they are submitted from separate threads and Spark runs
+    their stages side by side, filling the cluster when one job's stages
+    cannot.  Every publication replaces its target or its run-date snapshot,
+    so after a stop part-way through, running again with the same ``as_of``
+    leaves every target exactly as one clean run would.  With
+    ``keep_history`` the fleet valuation is also kept as a dated snapshot.
+    Returns one row per published table with its row count in the primary
+    target.
     """
     day = as_date(as_of)
-    published: dict[str, DataFrame] = {}
     for job in jobs:
+        if job not in JOBS:
+            raise ValueError(f"unknown job {job!r}")
+
+    def run(job: str) -> dict[str, DataFrame]:
         if job == "market":
             m = market_report(spark, source, publication, day)
-            published.update(series_counts=m.series_counts, comparables=m.comparables,
-                              province_supply=m.province_supply)
-        elif job == "fleet":
+            return dict(series_counts=m.series_counts, comparables=m.comparables, province_supply=m.province_supply)
+        if job == "fleet":
             f = fleet_report(spark, source, publication, day, scorer, keep_history)
-            published.update(fleet_valuation=f.fleet_valuation, province_valuation=f.province_valuation)
+            out = dict(fleet_valuation=f.fleet_valuation, province_valuation=f.province_valuation)
             if keep_history:
-                published["fleet_valuation_history"] = publication.primary.read(
+                out["fleet_valuation_history"] = publication.primary.read(
                     spark, "fleet_valuation_history", FLEET_VALUATION_HISTORY_OUT
                 ).where(F.col("add_date") == F.lit(day))
-        elif job == "scenario":
-            published["scenario_valuation"] = scenario_report(spark, source, publication, day, scorer)
-        elif job == "adhoc":
-            published["adhoc_valuation"] = adhoc_report(spark, source, publication, day, scorer=scorer)
-        else:
-            raise ValueError(f"unknown job {job!r}")
+            return out
+        if job == "scenario":
+            return dict(scenario_valuation=scenario_report(spark, source, publication, day, scorer))
+        return dict(adhoc_valuation=adhoc_report(spark, source, publication, day, scorer=scorer))
+
+    published: dict[str, DataFrame] = {}
+    if concurrent and len(jobs) > 1:
+        with ThreadPoolExecutor(max_workers=len(jobs), thread_name_prefix="autovalue-job") as pool:
+            for result in pool.map(run, jobs):
+                published.update(result)
+    else:
+        for job in jobs:
+            published.update(run(job))
     return summarize(published, day)
 
 

@@ -88,3 +88,11 @@ def test_fleet_history_keeps_one_copy_per_run_date(spark, data_root, scratch):
     assert per_day == {first: per_day[first], second: current}
     replica = pub.replicas[0].read(spark, "fleet_valuation_history", FLEET_VALUATION_HISTORY_OUT)
     assert replica.exceptAll(history).count() == 0 and history.exceptAll(replica).count() == 0
+
+
+def test_concurrent_and_sequential_refreshes_publish_the_same(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    together, one_by_one = publication(f"{scratch}/c"), publication(f"{scratch}/s")
+    jobs.weekly_refresh(spark, d, together)
+    jobs.weekly_refresh(spark, d, one_by_one, concurrent=False)
+    assert snapshot(spark, together, OUTPUT_SCHEMAS) == snapshot(spark, one_by_one, OUTPUT_SCHEMAS)
