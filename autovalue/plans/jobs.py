@@ -40,6 +40,20 @@ def default_publication(spark: SparkSession) -> Publication:
     )
 
 
+def publish_all(spark: SparkSession, publication: Publication,
+                tables: list[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Publish independent results side by side; returns each table's published rows.
+
+    The results must not depend on one another, and anything they share must
+    already be materialised, so the concurrent Spark jobs only read it.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables)), thread_name_prefix="autovalue-publish") as pool:
+        futures = {
+            name: pool.submit(publication.publish, spark, name, df, OUTPUT_SCHEMAS[name]) for name, df in tables
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 @dataclass
 class MarketResult:
     series_counts: DataFrame
@@ -62,14 +76,17 @@ def market_report(spark: SparkSession, source: TableSource | str, publication: P
     counts = mk.MarketCounts(clean, ids)
     try:
         thin = mk.thin_trim_groups(counts.trim_counts(), min_rows)
+        # Building the comparable set counts the thin keys, which also
+        # materialises the shared counts before the concurrent publications.
         comparable = mk.comparable_set(clean, ids, thin, cache=True)
-        series = publication.publish(spark, "series_counts", counts.series_counts(), OUTPUT_SCHEMAS["series_counts"])
-        comps = publication.publish(spark, "comparables", comparable, OUTPUT_SCHEMAS["comparables"])
-        prov = publication.publish(spark, "province_supply", counts.province_supply(),
-                                   OUTPUT_SCHEMAS["province_supply"])
+        out = publish_all(spark, publication, [
+            ("comparables", comparable),
+            ("series_counts", counts.series_counts()),
+            ("province_supply", counts.province_supply()),
+        ])
     finally:
         counts.release()
-    return MarketResult(series, comps, prov)
+    return MarketResult(out["series_counts"], out["comparables"], out["province_supply"])
 
 
 @dataclass
@@ -98,10 +115,12 @@ def fleet_report(spark: SparkSession, source: TableSource | str, publication: Pu
     scorer = scorer or linear_scorer(inp.catalog, inp.coefficients)
     valuation = FleetValuation(build_fleet_requests(inp, as_of), scorer)
     try:
-        prov = publication.publish(spark, "province_valuation", valuation.province_valuation(),
-                                   OUTPUT_SCHEMAS["province_valuation"])
-        fleet_out = publication.publish(spark, "fleet_valuation", valuation.fleet_valuation(inp.financials),
-                                        OUTPUT_SCHEMAS["fleet_valuation"])
+        # The kept scores are already materialised; both outputs only read them.
+        out = publish_all(spark, publication, [
+            ("fleet_valuation", valuation.fleet_valuation(inp.financials)),
+            ("province_valuation", valuation.province_valuation()),
+        ])
+        fleet_out, prov = out["fleet_valuation"], out["province_valuation"]
     finally:
         valuation.release()
     if keep_history:
