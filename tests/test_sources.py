@@ -96,3 +96,15 @@ def test_every_part_file_starts_with_the_header(spark, scratch):
         total += len(lines) - 2
     assert total == 30
     assert read_csv_table(spark, f"{scratch}/parts", schema).count() == 30
+
+
+def test_ordered_export_sorts_rows_across_files(spark, scratch):
+    schema = OUTPUT_SCHEMAS["series_counts"]
+    df = spark.createDataFrame([(f"s{i:02d}", 40 - i) for i in range(40)], schema).repartition(4)
+    export_csv(df, f"{scratch}/ordered", order_by=["count_s"])
+    rows = []
+    for name in sorted(f for f in os.listdir(f"{scratch}/ordered") if f.startswith("part-")):
+        lines = open(f"{scratch}/ordered/{name}", "rb").read().decode("utf-8").split("\r\n")
+        assert lines[0] == "series,count_s"
+        rows += [int(line.split(",")[1]) for line in lines[1:] if line]
+    assert rows == sorted(rows) and len(rows) == 40
