@@ -74,3 +74,11 @@ def test_rejects_carry_the_first_failed_rule_and_complete_the_listings(spark):
 
 def test_repeated_rows_stay_repeated(spark):
     assert kept(spark, dict(car_platform="x"), dict(car_platform="x")) == ["x", "x"]
+
+
+def test_clean_and_rejected_listings_partition_the_odd_table(spark, data_root):
+    from autovalue.plans.inputs import Inputs
+
+    src = Inputs(spark, f"{data_root}/odd").listings
+    both = clean_listings(src).unionByName(listing_rejects(src).drop("reject_reason")).drop("quotes_p")
+    assert both.exceptAll(src).count() == 0 and src.exceptAll(both).count() == 0
