@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +54,14 @@ def keep(df: DataFrame) -> DataFrame:
     except RuntimeError:
         return df.persist()
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder under the working folder, and read back.
+
+    Spark then knows the size in bytes and picks the join strategy itself, a
+    lost executor costs nothing, and a later run never meets this run's rows.
+    """
+    path = f"{work_root(df.sparkSession)}/kept/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
