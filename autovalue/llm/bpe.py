@@ -177,7 +177,10 @@ class WordTokenizer:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-tokenizer = lru_cache(maxsize=2)(WordTokenizer)
+@lru_cache(maxsize=2)
+def tokenizer(spec: str) -> WordTokenizer:
+    """The tokenizer of ``spec``, kept with what it has learned for the life of the Python worker."""
+    return WordTokenizer(spec)
 
 
 def read_spec(path: str | None = None) -> str:
