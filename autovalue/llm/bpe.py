@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from autovalue.llm.tables import table
 
-#: Words remembered per Python worker before it starts over.
-MAX_KNOWN_WORDS = 1_000_000
+#: Words remembered per Python worker; those not met for longest are forgotten.
+MAX_KNOWN_WORDS = 400_000
 #: Checked token pairs remembered per Python worker before it starts over.
 MAX_KNOWN_PAIRS = 4_000_000
 #: Characters of text whose new words are encoded together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
+#: Rows decoded together.
+DECODED_ROWS = 500
 #: Rank of a pair that no merge joins.
 NEVER = 1 << 60
 
@@ -70,6 +72,7 @@ class WordTokenizer:
         self.own = {t for t in self.ids if self._merge(self._symbols(t)) == [t]}
         self.pairs, self.apart = np.zeros(0, np.int64), np.zeros(0, bool)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _symbols(self, token: str) -> list[str]:
         """A token's letters, the end-of-word suffix joined to the last."""
@@ -128,9 +131,13 @@ class WordTokenizer:
 
     def learn(self, words: set[str]) -> None:
         """Encode words not met before."""
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        spelled = [(w, "".join(map(self.letters.__getitem__, w.encode()))) for w in words if w not in self.known]
+        if len(self.known) > MAX_KNOWN_WORDS // 2:
+            self.older, self.known = self.known, {}
+        words = words.difference(self.known)
+        met = words.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in met)
+        words -= met
+        spelled = [(w, "".join(map(self.letters.__getitem__, w.encode()))) for w in words]
         if not spelled:
             return
         cuts = [self._greedy(s) for _, s in spelled]
@@ -215,8 +222,7 @@ def encode(docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "t
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(shared.value)
         for texts in batches:
-            parts = [own.encode(group) for group in _groups(texts)]
-            yield pa.array([i for part in parts for i in part], pa.binary())
+            yield pa.concat_arrays([pa.array(own.encode(group), pa.binary()) for group in _groups(texts)])
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -229,7 +235,8 @@ def decode(encoded: DataFrame, spec: str, ids_col: str = "token_ids", text_col:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(shared.value)
         for ids in batches:
-            yield pa.array((own.decode(i.as_py() or b"") for i in ids), pa.string())
+            parts = (ids.slice(at, DECODED_ROWS) for at in range(0, len(ids) or 1, DECODED_ROWS))
+            yield pa.concat_arrays([pa.array([own.decode(i.as_py() or b"") for i in part], pa.string()) for part in parts])
 
     return encoded.withColumn(text_col, text(F.col(ids_col)))
 
