@@ -2,8 +2,8 @@
 
 Only documents most of whose shingles occur elsewhere can have a partner, and
 documents with equal shingle sets are one class.  The remaining classes are
-linked to the first and last class they share a rare shingle with, which
-gathers similar ones in groups.  A matrix of groups and shingles then bounds
+linked to some they share a rare shingle with, which gathers similar ones in
+groups.  A matrix of groups and shingles then bounds
 what any member of a group can share with a document outside it, and only
 groups that can reach the wanted similarity are opened and compared.
 """
@@ -24,6 +24,8 @@ from autovalue.llm.text_arrays import mixed, prefix_sums, run_hash, span_hash, t
 
 #: Words of a shingle, and the least similarity of linked documents in hundredths.
 SHINGLE, PERCENT = 5, 80
+#: Rounds of linking before groups are compared as wholes; more leave less to compare.
+GATHERING_ROUNDS = 6
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> list[np.ndarray]:
@@ -78,18 +80,38 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
-    one = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(one, "a").join(two, "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .withColumn("both", both).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both")))
+    """Those of the distinct pairs ``a, b`` whose sets are similar enough."""
+    sides = stored(pairs).select("a", "b", F.explode(F.array("a", "b")).alias("doc")).join(sets, "doc")
+    met = sides.groupBy("a", "b").agg(F.collect_list("shingles").alias("s"))
+    one, two = F.col("s")[0], F.col("s")[1]
+    both = F.size(F.array_intersect(one, two))
+    return stored(
+        met.withColumn("both", both).where(100 * F.col("both") >= percent * (F.size(one) + F.size(two) - F.col("both")))
         .select("a", "b")
     )
 
 
+def _gather(rare: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(links, placed): links that gather similar documents, and ``rare`` with each document's group ``grp``.
+
+    In every round each document is compared with one member of the lowest
+    group it shares a rare shingle with, another one each time.
+    """
+    links, placed = None, rare.withColumn("grp", F.col("doc"))
+    for turn in range(GATHERING_ROUNDS):
+        order = F.struct("grp", F.xxhash64("doc", F.lit(turn)))
+        leads = placed.groupBy("shingle").agg(F.min_by("doc", order).alias("b"), F.min("grp").alias("low"), F.max("n").alias("n_b"))
+        fits = (F.col("low") < F.col("grp")) & (100 * F.col("n_b") >= percent * F.col("n"))
+        met = placed.join(leads, "shingle").where(fits).groupBy("doc").agg(F.min_by("b", F.xxhash64("b", "doc", F.lit(turn))).alias("b"))
+        new = _linked(met.select(F.col("doc").alias("a"), "b"), sets, percent)
+        links = new if links is None else stored(links.union(new))
+        if new.isEmpty():
+            break
+        groups = stored(components(links))
+        placed = stored(rare.join(groups, rare.doc == groups.node, "left").select("doc", "n", "shingle", F.coalesce("root", "doc").alias("grp")))
+    return links, placed
+
+
 def near_duplicates(
     docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, percent: int = PERCENT
 ) -> DataFrame:
@@ -120,16 +142,9 @@ def near_duplicates(
         .select("doc", "n", F.col("s.shingle").alias("shingle"))
     )
     sets = sets.select("doc", F.size("shingles").cast("long").alias("n"), "shingles")
-    leads = rare.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    met = rare.join(leads, "shingle").select("doc", F.explode(F.array("low", "high")).alias("b"))
-    links = stored(_linked(met.where("doc != b").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct(), sets, percent))
-
-    groups = components(links)
-    placed = stored(
-        rare.join(groups, rare.doc == groups.node, "left").select("doc", "n", "shingle", F.coalesce("root", "doc").alias("grp"))
-    )
+    links, placed = _gather(rare, sets.select("doc", "shingles"), percent)
     opened = _open_groups(placed, sets, percent)
-    links = links.union(_linked(opened, sets, percent))
+    links = links.union(_linked(opened, sets.select("doc", "shingles"), percent))
     roots = components(links)
 
     classed = able.join(classes, ["sign", "sign2", "n"]).select(F.col("doc").alias("member"), "first")
