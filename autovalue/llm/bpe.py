@@ -26,7 +26,7 @@ from autovalue.llm.tables import table
 #: Words remembered per Python worker; those not met for longest are forgotten.
 MAX_KNOWN_WORDS = 400_000
 #: Checked token pairs remembered per Python worker before it starts over.
-MAX_KNOWN_PAIRS = 4_000_000
+MAX_KNOWN_PAIRS = 1_500_000
 #: Characters of text whose new words are encoded together.
 GROUP_CHARS = 1_000_000
 #: Rows decoded together.
@@ -211,20 +211,31 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-def encode(docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode(
+    docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+) -> DataFrame:
     """``docs`` with the token ids of each text, packed as little-endian unsigned 32-bit integers.
 
-    NULL text counts as empty and has no ids.
+    ``decoded_col`` names a column for the text the ids decode to, made in the
+    same pass.  NULL text counts as empty and has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids binary, decoded string")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(shared.value)
         for texts in batches:
-            yield pa.concat_arrays([pa.array(own.encode(group), pa.binary()) for group in _groups(texts)])
+            parts = []
+            for group in _groups(texts):
+                ids = own.encode(group)
+                decoded = map(own.decode, ids) if decoded_col else [None] * len(ids)
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(list(decoded), pa.string())], ["ids", "decoded"]
+                ))
+            yield pa.concat_arrays(parts)
 
-    return docs.withColumn(ids_col, ids(F.col(text_col)))
+    made = docs.withColumn("__tokens", tokens(F.col(text_col))).withColumn(ids_col, F.col("__tokens.ids"))
+    return (made.withColumn(decoded_col, F.col("__tokens.decoded")) if decoded_col else made).drop("__tokens")
 
 
 def decode(encoded: DataFrame, spec: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -244,8 +255,8 @@ def decode(encoded: DataFrame, spec: str, ids_col: str = "token_ids", text_col:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     spec = read_spec()
-    encoded = encode(table(spark, data_dir, "documents").select("doc_id", "text"), spec).drop("text")
-    return decode(encoded, spec).select(
+    encoded = encode(table(spark, data_dir, "documents").select("doc_id", "text"), spec, decoded_col="decoded")
+    return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

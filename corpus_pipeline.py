@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm.bpe import decode, encode, read_spec
+from autovalue.llm.bpe import encode, read_spec
 from autovalue.llm.decontamination import contamination, phrase_matches
 from autovalue.llm.exact_dedup import exact_duplicates
 from autovalue.llm.near_duplicates import near_duplicates
@@ -50,9 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the length of the text they decode to."""
-    spec = read_spec()
-    encoded = encode(docs.select("doc_id", "text", "lang", "source"), spec).drop("text")
-    return decode(encoded, spec).select(
+    encoded = encode(docs.select("doc_id", "text", "lang", "source"), read_spec(), decoded_col="decoded")
+    return encoded.select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         F.char_length("decoded").cast("long").alias("decoded_chars"),
     )
