@@ -106,7 +106,7 @@ def _send(ids: np.ndarray, entries: tuple, buckets: int, rule: str, exact: bool)
 def repeated_positions(
     docs: DataFrame, keyer: Keyer, buckets: int, rule: str, exact: bool = True, extra: str | None = None
 ) -> DataFrame:
-    """Packed positions of the repeated keys of each text, as rows ``doc, positions``; a text may have several rows.
+    """Packed positions of the repeated keys of each text, as one row ``doc, positions`` each.
 
     ``docs`` has ``doc`` (a 64-bit id of 0 or more) and ``text``.  With ``exact`` false
     only 32 bits of a key are compared within its bucket: about one key in
@@ -139,13 +139,27 @@ def repeated_positions(
             hit = order[flag]
             hit = hit[docs[hit] >= 0]
             docs, positions = docs[hit], positions[hit]
+        # Packed again by groups of texts, so that a text does not get a row from every bucket.
+        share = docs % buckets
+        order = np.lexsort((positions, docs, share))
+        docs, positions, share = docs[order], positions[order], share[order]
+        ends = np.flatnonzero(np.append(share[1:] != share[:-1], True)) + 1 if len(docs) else np.zeros(0, np.int64)
+        parts = [slice(a, b) for a, b in zip(np.append(0, ends[:-1]), ends)]
+        rows = [_pack(int(share[part.start]), np.zeros(0, "<u4"), docs[part], positions[part]) for part in parts]
+        return pa.Table.from_batches([_batch(rows, sent)] if rows else [], schema=sent)
+
+    def gather(share: pa.Table) -> pa.Table:
+        columns = [share.column(n).to_pylist() for n in ("docs", "runs", "positions")]
+        docs = np.concatenate([np.repeat(unplanes(d, "<i8"), unplanes(r, "<u4")) for d, r, _ in zip(*columns)])
+        positions = np.concatenate([unplanes(p, "<u4") for p in columns[2]])
         order = np.lexsort((positions, docs))
         docs, positions = docs[order], positions[order]
-        cut = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-        parts = np.split(positions, cut[1:]) if len(docs) else []
-        return pa.table([pa.array(docs[cut], pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], schema=out)
+        cut = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        parts = [p.tobytes() for p in np.split(positions, cut[1:])]
+        return pa.table([pa.array(docs[cut], pa.int64()), pa.array(parts, pa.binary())], schema=out)
 
-    return docs.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(settle, "doc long, positions binary")
+    settled = docs.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(settle, SENT)
+    return settled.groupBy("bucket").applyInArrow(gather, "doc long, positions binary")
 
 
 def with_positions(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
