@@ -1,36 +1,22 @@
-"""Joins against a side that is small only when a count proves it.
+"""Joins against lookup tables, and the spreading of rows before a fan-out.
 
-A dimension-like side (tracked ids, thin trim groups, modal dates, key
-prices) is broadcast so the large side is never shuffled, but only after a
-bounded count shows it fits.  Past the bound the ordinary shuffle join is
-used, where adaptive execution splits skewed partitions.
+No join here is hinted.  A lookup table derived from data (tracked ids, thin
+trim groups, modal dates, key prices) is written once to the shared working
+folder, so Spark knows its size in bytes and picks the join itself: a broadcast
+while that is small, else a shuffle join whose skewed partitions are split.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count broadcast to every executor.  A key row of a few
-#: columns is well under 100 bytes, so this bounds a broadcast near 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+from autovalue.sources.workspace import stored
 
 
-def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, cache: bool = False) -> DataFrame:
-    """``df`` marked for broadcast when it is provably small, else unchanged.
-
-    With ``cache`` the side is persisted first, so the counting job also
-    materialises it and the join reads it back instead of recomputing it.
-    """
-    if cache:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if fits(df, max_rows) else df
+def small_side(df: DataFrame, cache: bool = False) -> DataFrame:
+    """The lookup side of a join; with ``cache`` it is computed once, written and read back."""
+    return stored(df) if cache else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

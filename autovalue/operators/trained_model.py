@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autovalue.functions import years_between
-from autovalue.operators.scoring import MAX_PROVINCES, SHARE_BOUNDS, Scorer, priced_requests
+from autovalue.operators.scoring import SHARE_BOUNDS, Scorer, priced_requests
 
 FEATURES = ["age", "mile", "province_vec"]
 
@@ -58,8 +58,6 @@ def pipeline_scorer(model: PipelineModel, catalog: DataFrame, auction_share: flo
     as a share of the listing price.  Both are half even at 4 places.
     """
     provinces = model_provinces(model)
-    if len(provinces) > MAX_PROVINCES:
-        raise ValueError("the model knows too many provinces to fan out over")
     lo, hi = (float(b) for b in bounds)
 
     def score(requests: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ class FleetValuation:
     def vehicle_prices(self, with_car_columns: bool = False) -> DataFrame:
         cars = self.requests.select("car_id", *REQUEST_KEY, *CAR_COLUMNS).repartition("car_id").dropDuplicates()
         # The key set grows with models and dates, not with cars; it is
-        # broadcast only when a count shows it fits.
+        # written once, so Spark knows their size.
         if self._key_prices is None:
             self._key_prices = small_side(self.key_prices(), cache=True)
         priced = null_safe_join(cars, self._key_prices, REQUEST_KEY, "inner")

@@ -69,14 +69,18 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> N
     first row of a partition is the one whose ``monotonically_increasing_id``
     has zero low bits), so the export scales with the data, needs no extra
     pass, and every file can be bulk-loaded on its own.  ``order_by`` sorts
-    the rows.
+    the rows.  A result without rows becomes one file with the header alone.
     """
     out = df.orderBy(*order_by) if order_by else df
     line = F.to_csv(F.struct(*[F.col(c) for c in out.columns]), _FORMAT)
     first = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))) == 0
     header = _header_text(out.columns) + "\r\n"
     value = F.when(first, F.concat(F.lit(header), line)).otherwise(line).alias("value")
-    out.select(value).write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path)
+    written = lambda lines: lines.write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path)
+    written(out.select(value))
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        written(spark.range(1).select(F.lit(_header_text(out.columns)).alias("value")))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

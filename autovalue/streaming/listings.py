@@ -36,6 +36,18 @@ def listings_stream(spark: SparkSession, source_dir: str, pattern: str | None =
     return reader.parquet(source_dir)
 
 
+def listings_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``<data_dir>/listings.parquet``, one file or a folder of part files, as a stream.
+
+    Files that arrive later need new names: a name already read is not read again.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/listings.parquet")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return listings_stream(spark, f"{data_dir}/listings.parquet")
+    return listings_stream(spark, data_dir, "listings.parquet")
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -141,29 +153,30 @@ def current_province_supply(spark: SparkSession, changelog_dir: str) -> DataFram
     return null_safe_join(state, tracked, ["series"], "left_semi").select(*keys, "count_n")
 
 
-def _stream_home(spark: SparkSession, query: str, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def _stream_home(spark: SparkSession, query: str, data_dir: str, as_of) -> str:
+    """State folder of a stream: every data folder and run date has its own."""
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {as_of}".encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/streams/{query}/{digest}"
 
 
 def streaming_clean_listings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stream the listings table of ``data_dir`` through cleaning; return the sink."""
-    home = _stream_home(spark, "clean_listings", data_dir)
-    run_clean_listings(listings_stream(spark, data_dir, "listings.parquet"), home + "/sink", home + "/checkpoint", as_of)
+    home = _stream_home(spark, "clean_listings", data_dir, as_of)
+    run_clean_listings(listings_table_stream(spark, data_dir), home + "/sink", home + "/checkpoint", as_of)
     return read_clean_sink(spark, home + "/sink")
 
 
 def streaming_series_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stream the listings table of ``data_dir`` into series counts; return the current counts."""
-    home = _stream_home(spark, "series_counts", data_dir)
-    run_series_counts(listings_stream(spark, data_dir, "listings.parquet"), home + "/log", home + "/checkpoint", as_of)
+    home = _stream_home(spark, "series_counts", data_dir, as_of)
+    run_series_counts(listings_table_stream(spark, data_dir), home + "/log", home + "/checkpoint", as_of)
     return current_series_counts(spark, home + "/log")
 
 
 def streaming_province_supply(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stream the listings table of ``data_dir`` into province supply; return the current counts."""
-    home = _stream_home(spark, "province_supply", data_dir)
+    home = _stream_home(spark, "province_supply", data_dir, as_of)
     config = Inputs(spark, data_dir).config
-    run_province_supply(listings_stream(spark, data_dir, "listings.parquet"), config, home + "/log",
+    run_province_supply(listings_table_stream(spark, data_dir), config, home + "/log",
                         home + "/checkpoint", as_of)
     return current_province_supply(spark, home + "/log")
