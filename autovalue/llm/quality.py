@@ -161,28 +161,25 @@ def fit_additive_model(
     return AdditiveModel(base, edges, single, coarse, pairs)
 
 
-def train_quality_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
-    """A model of ``label`` (0 or 1) by ``text``; rows without a label are left out.
+def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for labels, data, ends in text_slices(batch.column("label"), batch.column("text")):
+            features = pa.array(list(text_features(data, ends)), pa.list_(pa.float64()))
+            yield pa.record_batch([pa.array(labels, pa.int32()), features], ["label", "features"])
 
-    At most ``max_rows`` rows are used, chosen by a hash of the text.
-    """
-    rows = (
-        labelled.where("label in (0, 1)").select(F.col("label").cast("int").alias("label"), "text")
-        .withColumn("order", F.xxhash64("text"))
-    )
-    chosen = rows.mapInArrow(_ordered_features, "order long, label int, features array<double>")
-    got = chosen.orderBy("order", "label").limit(max_rows).collect()
-    features = np.array([r.features for r in got], float).reshape(len(got), len(FEATURES))
-    return fit_additive_model(features, np.array([r.label for r in got], float))
 
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
+    """A model of ``label`` (0 or 1, in ``labels`` with ``doc_id``) by the ``text`` of ``docs``.
 
-def _ordered_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = np.arange(batch.num_rows)
-        for at, data, ends in text_slices(pa.array(rows), batch.column("text")):
-            part = batch.slice(int(at[0]), len(at))
-            features = pa.array(list(text_features(data, ends)), pa.list_(pa.float64()))
-            yield pa.record_batch([part.column("order"), part.column("label"), features], ["order", "label", "features"])
+    At most ``max_rows`` labels are used, chosen by a hash of their id; being so
+    few they are sent to the documents, whose texts stay where they are.
+    """
+    known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    got = sorted(tuple(r) for r in rows.mapInArrow(_labelled_features, "label int, features array<double>").collect())
+    features = np.array([f for _, f in got], float).reshape(len(got), len(FEATURES))
+    return fit_additive_model(features, np.array([label for label, _ in got], float))
 
 
 def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -204,7 +201,7 @@ def held_out(id_col: Column) -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     """The model learned from the labelled documents that are not held out."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train_quality_model(docs, known)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
