@@ -1,11 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Only documents most of whose shingles occur elsewhere can have a partner, and
-documents with equal shingle sets are one class.  The remaining classes are
-linked to some they share a rare shingle with, which gathers similar ones in
-groups.  A matrix of groups and shingles then bounds
-what any member of a group can share with a document outside it, and only
-groups that can reach the wanted similarity are opened and compared.
+documents with equal shingle sets are one class.  Similar classes are put in
+groups of bounded size.  A matrix of groups and shingles tells which groups can
+hold similar documents; the union of a group's shingles then bounds what any
+member can share with a document from outside, and only for documents that can
+reach the wanted similarity is the group opened and compared.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from autovalue.llm.text_arrays import mixed, prefix_sums, run_hash, span_hash, t
 
 #: Words of a shingle, and the least similarity of linked documents in hundredths.
 SHINGLE, PERCENT = 5, 80
-#: Rounds of linking before groups are compared as wholes; more leave less to compare.
-GATHERING_ROUNDS = 6
+#: Rounds of linking groups by single documents before they are compared as wholes; more leave less to compare.
+GATHERING_ROUNDS = 3
+#: Shingles in a group of documents on average, so that two groups fit in a task many times over.
+GROUP_SHINGLES = 1 << 16
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> list[np.ndarray]:
@@ -91,25 +93,111 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _gather(rare: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(links, placed): links that gather similar documents, and ``rare`` with each document's group ``grp``.
+def _members(group: pa.ListScalar) -> list[np.ndarray]:
+    """[documents, their components, sizes of their sets, shingles of all sets in turn] of one packed group."""
+    docs, roots, sets = (group.values.field(i) for i in range(3))
+    return [docs.to_numpy(), roots.to_numpy().copy(), np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()]
+
+
+def _meet(one: pa.ListScalar, two: pa.ListScalar, percent: int) -> list[tuple[int, int]]:
+    """Links between documents of two groups: enough of them to join all components that have a link."""
+    (docs, roots, sizes, shingles), (others, other_roots, other_sizes, held) = _members(one), _members(two)
+    union, of = np.unique(held, return_inverse=True)
+    at = np.minimum(np.searchsorted(union, shingles), len(union) - 1)
+    known = union[at] == shingles
+    ends, firsts = np.append(0, np.cumsum(sizes)), np.append(0, np.cumsum(other_sizes))[:-1]
+    mark, links = np.zeros(len(union), np.int32), []
+    for i, n in enumerate(sizes.tolist()):
+        own = at[ends[i] : ends[i + 1]][known[ends[i] : ends[i + 1]]]
+        if 100 * len(own) < percent * n or (other_roots == roots[i]).all():
+            continue
+        mark[own] = 1
+        both = np.add.reduceat(mark[of], firsts)
+        mark[own] = 0
+        for j in np.flatnonzero(100 * both >= percent * (n + other_sizes - both)).tolist():
+            new, old = roots[i], other_roots[j]
+            if new != old:
+                links.append((int(docs[i]), int(others[j])))
+                roots[roots == old] = other_roots[other_roots == old] = new
+    return links
+
+
+def _compared(groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the packed groups in the first and the last column of each row."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for one, two in zip(batch.column(0), batch.column(-1)) for link in _meet(one, two, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([l[k] for l in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return stored(groups.mapInArrow(compare, "a long, b long"))
+
+
+def _packed(sets: DataFrame, homes: DataFrame) -> DataFrame:
+    """``grp, members``: the documents of each group with their components and shingles."""
+    return sets.join(homes, "doc").groupBy("grp").agg(F.collect_list(F.struct("doc", "root", "shingles")).alias("members"))
+
+
+def _homes(rare: DataFrame) -> DataFrame:
+    """``doc, grp``: groups of similar documents, split at random where they would exceed ``GROUP_SHINGLES``.
+
+    Documents go by one of the most frequent of their rare shingles, the least of
+    those.  Copies with different changes mostly agree on it.
+    """
+    frequent = F.filter("rare", lambda s: 2 * s.df >= F.element_at("rare", -1).df)
+    keyed = rare.select("doc", "n", F.array_min(F.transform(frequent, lambda s: s.shingle)).alias("key"))
+    parts = keyed.groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    return keyed.join(parts, "key").select("doc", F.xxhash64("key", F.pmod(F.xxhash64("doc"), F.col("parts"))).alias("grp"))
+
+
+def _rooted(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``docs`` with the component ``root`` that ``links`` put each in."""
+    return docs.join(components(links), F.col("doc") == F.col("node"), "left").select(docs["*"], F.coalesce("root", "doc").alias("root"))
 
-    In every round each document is compared with one member of the lowest
-    group it shares a rare shingle with, another one each time.
+
+def _links(rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect whatever similar documents connect.
+
+    ``rare`` has ``doc``, ``n`` and an array ``rare`` of (df, shingle) by rising
+    df, of which similar documents share one.  Groups are compared within, then
+    each document with a member of the lowest component it shares a rare shingle
+    with, another one each time, and last the groups that still may have links.
     """
-    links, placed = None, rare.withColumn("grp", F.col("doc"))
+    homes = stored(_homes(rare))
+    links = _compared(_packed(sets, homes.withColumn("root", F.col("doc"))).select("members"), percent)
+    spread = rare.select("doc", "n", F.explode("rare.shingle").alias("shingle"))
     for turn in range(GATHERING_ROUNDS):
-        order = F.struct("grp", F.xxhash64("doc", F.lit(turn)))
-        leads = placed.groupBy("shingle").agg(F.min_by("doc", order).alias("b"), F.min("grp").alias("low"), F.max("n").alias("n_b"))
-        fits = (F.col("low") < F.col("grp")) & (100 * F.col("n_b") >= percent * F.col("n"))
+        placed = spread.join(stored(_rooted(homes, links)), "doc")
+        order = F.struct("root", F.xxhash64("doc", F.lit(turn)))
+        leads = placed.groupBy("shingle").agg(F.min_by("doc", order).alias("b"), F.min("root").alias("low"), F.max("n").alias("n_b"))
+        fits = (F.col("low") < F.col("root")) & (100 * F.col("n_b") >= percent * F.col("n"))
         met = placed.join(leads, "shingle").where(fits).groupBy("doc").agg(F.min_by("b", F.xxhash64("b", "doc", F.lit(turn))).alias("b"))
         new = _linked(met.select(F.col("doc").alias("a"), "b"), sets, percent)
-        links = new if links is None else stored(links.union(new))
         if new.isEmpty():
             break
-        groups = stored(components(links))
-        placed = stored(rare.join(groups, rare.doc == groups.node, "left").select("doc", "n", "shingle", F.coalesce("root", "doc").alias("grp")))
-    return links, placed
+        links = stored(links.union(new))
+    homes = stored(_rooted(homes, links))
+    pairs = _open_groups(spread.join(homes, "doc"), percent)
+    packed = _packed(sets, homes)
+    one = packed.select(F.col("grp").alias("one"), F.col("members").alias("left"))
+    two = packed.select(F.col("grp").alias("two"), F.col("members").alias("right"))
+    return links.union(_compared(pairs.join(one, "one").join(two, "two").select("left", "right"), percent))
+
+
+def _open_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``one, two`` of groups that share a rare shingle, fit in size and are not yet one component."""
+    matrix = placed.groupBy("shingle", "grp").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    several = matrix.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("shingle")
+    matrix = stored(matrix.join(several, "shingle", "left_semi"))
+    other = matrix.select("shingle", *(F.col(c).alias(f"{c}_2") for c in matrix.columns[1:]))
+    return stored(
+        matrix.join(other, "shingle").where(
+            (F.col("grp") < F.col("grp_2")) & (F.least("low", "low_2") < F.greatest("high", "high_2"))
+            & (100 * F.col("most") >= percent * F.col("least_2")) & (100 * F.col("most_2") >= percent * F.col("least"))
+        ).select(F.col("grp").alias("one"), F.col("grp_2").alias("two")).distinct()
+    )
 
 
 def near_duplicates(
@@ -137,15 +225,8 @@ def near_duplicates(
     )
     # Similar sets share one of their rarest shingles: all but the number both must have in common, plus one.
     reach = F.size("r") - F.ceil(F.col("n") * percent / 100) + 1
-    rare = stored(
-        ranked.where(reach > 0).select("doc", "n", F.explode(F.slice("r", 1, reach.cast("int"))).alias("s"))
-        .select("doc", "n", F.col("s.shingle").alias("shingle"))
-    )
-    sets = sets.select("doc", F.size("shingles").cast("long").alias("n"), "shingles")
-    links, placed = _gather(rare, sets.select("doc", "shingles"), percent)
-    opened = _open_groups(placed, sets, percent)
-    links = links.union(_linked(opened, sets.select("doc", "shingles"), percent))
-    roots = components(links)
+    rare = stored(ranked.where(reach > 0).select("doc", "n", F.slice("r", 1, reach.cast("int")).alias("rare")))
+    roots = components(_links(rare, sets, percent))
 
     classed = able.join(classes, ["sign", "sign2", "n"]).select(F.col("doc").alias("member"), "first")
     found = classed.join(roots, F.col("first") == F.col("node"), "left").select("member", F.coalesce("root", "first").alias("component"))
@@ -154,30 +235,6 @@ def near_duplicates(
     )
 
 
-def _open_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` still to compare: documents and the members of other groups that may be similar to them."""
-    matrix = placed.groupBy("shingle", F.col("grp").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    mixed_ = matrix.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
-    query = placed.join(mixed_, "shingle", "left_semi").join(matrix, "shingle").where(
-        (F.col("other") < F.col("grp"))
-        & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
-    )
-    asked = stored(query.select("doc", "n", "other").distinct())
-    # Union of each asked group's shingles, and how many of a document's own it holds.
-    members = placed.select(F.col("doc").alias("m"), F.col("grp").alias("other")).distinct()
-    wanted = members.join(asked.select("other").distinct(), "other", "left_semi")
-    union = wanted.join(sets, F.col("m") == sets.doc).select("other", F.explode("shingles").alias("shingle")).distinct()
-    own = asked.join(sets.select("doc", "shingles"), "doc").select("doc", "n", "other", F.explode("shingles").alias("shingle"))
-    bound = own.join(union, ["other", "shingle"]).groupBy("doc", "n", "other").agg(F.count("*").alias("most_shared"))
-    opened = bound.where(100 * F.col("most_shared") >= percent * F.col("n")).select("doc", "other")
-    near = placed.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("grp").alias("other"), "shingle")
-    return (
-        placed.join(opened, "doc").join(near, ["other", "shingle"])
-        .where((100 * F.col("n_b") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("n_b")))
-        .select(F.col("doc").alias("a"), "b").distinct()
-    )
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and the first document of its near-duplicate group."""
     return near_duplicates(table(spark, data_dir, "documents")).select(
