@@ -28,6 +28,8 @@ SHINGLE, PERCENT = 5, 80
 GATHERING_ROUNDS = 3
 #: Shingles in a group of documents on average, so that two groups fit in a task many times over.
 GROUP_SHINGLES = 1 << 16
+#: Bits of the table that tells scans which texts to read: 16 MB at most, however many documents there are.
+MARKS = 1 << 27
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> list[np.ndarray]:
@@ -81,6 +83,19 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(spell, "doc long, shingles array<long>")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is in ``wanted``, and a few others that share a bit with one.
+
+    Texts are filtered where they are read, instead of being shuffled to meet the list.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    met = docs.join(F.broadcast(marks), bucket == F.col("bucket"))
+    return met.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose sets are similar enough."""
     sides = stored(pairs).select("a", "b", F.explode(F.array("a", "b")).alias("doc")).join(sets, "doc")
@@ -178,7 +193,8 @@ def _links(rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = stored(links.union(new))
     homes = stored(_rooted(homes, links))
     pairs = _open_groups(spread.join(homes, "doc"), percent)
-    packed = _packed(sets, homes)
+    open_ = pairs.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
+    packed = _packed(sets, stored(homes.join(open_, "grp", "left_semi")))
     one = packed.select(F.col("grp").alias("one"), F.col("members").alias("left"))
     two = packed.select(F.col("grp").alias("two"), F.col("members").alias("right"))
     return links.union(_compared(pairs.join(one, "one").join(two, "two").select("left", "right"), percent))
@@ -217,7 +233,8 @@ def near_duplicates(
     able = stored(sizes.join(shared, "doc").where(100 * F.col("shared") >= percent * F.col("n")).select(sizes["*"]))
     classes = stored(able.groupBy("sign", "sign2", "n").agg(F.min("doc").alias("first")))
 
-    sets = stored(_sets(docs.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi"), size))
+    # A text read without need is one more node with true links, so it changes no component.
+    sets = stored(_sets(_marked(docs, classes.select(F.col("first").alias("doc"))), size).where(F.size("shingles") > 0))
     held = sets.select("doc", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     ranked = held.join(common, "shingle").groupBy("doc", "n").agg(
