@@ -30,8 +30,8 @@ def work_root(spark: SparkSession) -> str:
     """Folder for published tables and stream state of jobs run without explicit targets.
 
     ``autovalue.work.dir`` names it; otherwise it lies under the checkpoint
-    folder, or failing that under the SQL warehouse folder, both of which a
-    cluster places on shared storage.
+    folder.  Only a local session may go without both and use the SQL warehouse
+    folder: on a cluster that can be a folder of one machine.
     """
     explicit = spark.conf.get("autovalue.work.dir", None)
     if explicit:
@@ -39,6 +39,8 @@ def work_root(spark: SparkSession) -> str:
     try:
         return checkpoint_root(spark).rstrip("/") + "/autovalue"
     except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
         return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/autovalue"
 
 
