@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autovalue.functions import years_between
+from autovalue.operators.joins import small_side
+from autovalue.operators.scoring import SHARE_BOUNDS, priced_requests
+
 #: Relative size below which the normal equations count as singular.
 SINGULAR_TOLERANCE = 1e-9
 
@@ -71,7 +75,7 @@ def fit_price_model(clean: DataFrame) -> DataFrame:
         .agg(*_moments(), F.grouping_id().alias("_gid"))
         .withColumn("_total", F.col("_gid") == 1)
     )
-    fits = _solve(moments)
+    fits = small_side(_solve(moments), cache=True)
     # The all-row fit is a single row, read by every province as a scalar
     # subquery value.
     total = fits.where(F.col("_total")).select(F.struct("intercept", "per_year", "per_mile")).scalar()
@@ -99,7 +103,8 @@ def fit_price_model(clean: DataFrame) -> DataFrame:
 def fitted_coefficients(fit: DataFrame, coefficients: DataFrame, scale: int = 4) -> DataFrame:
     """Coefficient table whose linear terms come from ``fit``, half even at ``scale`` places.
 
-    Provinces absent from the fit take the all-row fit; ``pm_factor`` is kept.
+    Provinces absent from the fit take the all-row fit, and keep their own
+    terms where there is none; ``pm_factor`` is kept.
     """
     per = fit.where(F.col("province").isNotNull()).select(
         "province",
@@ -111,7 +116,7 @@ def fitted_coefficients(fit: DataFrame, coefficients: DataFrame, scale: int = 4)
     joined = coefficients.join(per, "province", "left")
 
     def pick(own: str, fallback: str) -> Column:
-        value = F.coalesce(F.col(own), total[fallback])
+        value = F.coalesce(F.col(own), total[fallback], F.col(fallback))
         return F.bround(value, scale).cast(f"decimal(10,{scale})")
 
     return joined.select(
@@ -121,3 +126,41 @@ def fitted_coefficients(fit: DataFrame, coefficients: DataFrame, scale: int = 4)
         pick("_fb2", "per_mile").alias("per_mile"),
         "pm_factor",
     )
+
+
+def lot_requests(lots: DataFrame) -> DataFrame:
+    """Auction lots as valuation requests at the day of their auction."""
+    return lots.select(
+        F.col("id_che300").alias("select_model_id"),
+        F.col("regDate").alias("select_regDate"),
+        F.col("mile").cast("decimal(10,2)").alias("select_mile"),
+        F.col("auction_date").alias("select_partition_month"),
+        F.col("province").alias("_sold_in"),
+        "auction_price",
+    )
+
+
+def fitted_auction_factors(coefficients: DataFrame, lots: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``coefficients`` with the ``pm_factor`` that auction results show.
+
+    A province's factor is the sum of its auction prices over the sum of the
+    listing prices that ``coefficients`` give the same lots.  Unsold lots and
+    prices below the least share of the list price are left out.  A province
+    without lots takes the factor of all lots, or keeps its own if there are none.
+    """
+    lo, hi = (F.lit(b) for b in SHARE_BOUNDS)
+    valued = priced_requests(lot_requests(lots), catalog).join(coefficients, F.col("_sold_in") == F.col("province"))
+    age = years_between("select_partition_month", "select_regDate")
+    share = F.col("intercept") + F.col("per_year") * age + F.col("per_mile") * F.col("select_mile")
+    listed = F.when(share.isNotNull(), F.col("select_model_price") * F.least(F.greatest(share, lo), hi))
+    sold = valued.withColumn("_listed", listed).where(
+        (F.col("_listed") > 0) & (F.col("auction_price") >= F.col("select_model_price") * lo)
+    )
+    factors = small_side(
+        sold.rollup("_sold_in").agg((F.sum("auction_price") / F.sum("_listed")).cast("double").alias("_factor")),
+        cache=True,
+    )
+    overall = factors.where(F.col("_sold_in").isNull()).select(F.max("_factor")).scalar()
+    joined = coefficients.join(factors, F.col("province") == F.col("_sold_in"), "left")
+    factor = F.bround(F.coalesce("_factor", overall, F.col("pm_factor").cast("double")), 4).cast("decimal(6,4)")
+    return joined.select("province", "intercept", "per_year", "per_mile", factor.alias("pm_factor"))

@@ -90,6 +90,11 @@ def forward_cohort(mapped: DataFrame) -> DataFrame:
     return as_requests(mapped.where(_is_forward()))
 
 
+def unsold_cohorts(mapped: DataFrame) -> DataFrame:
+    """The stock and the forward cohort together, in one pass; no row is in both."""
+    return as_requests(mapped.where(_is_stock() | _is_forward()))
+
+
 def horizon_dates(as_of: _dt.date | str = DEFAULT_AS_OF, steps: int = 5, step_days: int = 31) -> list[_dt.date]:
     """Valuation dates of an unsold car: ``as_of`` plus 0, 31, 62, ... days."""
     start = as_date(as_of)

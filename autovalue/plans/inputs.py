@@ -10,7 +10,7 @@ from autovalue.sources.tables import TableSource, read_table
 
 
 class Inputs:
-    """The seven input tables of a source, each read once with its fixed schema."""
+    """The input tables of a source, each read once with its fixed schema."""
 
     def __init__(self, spark: SparkSession, source: TableSource | str):
         self.spark = spark
@@ -46,3 +46,7 @@ class Inputs:
     @cached_property
     def adhoc_requests(self) -> DataFrame:
         return self.table("adhoc_requests")
+
+    @cached_property
+    def auction_results(self) -> DataFrame:
+        return self.table("auction_results")

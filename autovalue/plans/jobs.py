@@ -37,6 +37,7 @@ def default_publication(spark: SparkSession) -> Publication:
         primary=FileTarget(root + "/primary"),
         replicas=(FileTarget(root + "/replica"),),
         csv_root=root + "/csv",
+        keep_runs=True,
     )
 
 
@@ -174,7 +175,7 @@ JOBS = ("market", "fleet", "scenario", "adhoc")
 def weekly_refresh(spark: SparkSession, source: TableSource | str, publication: Publication,
                    as_of: _dt.date | str = DEFAULT_AS_OF, jobs: tuple[str, ...] = JOBS,
                    scorer: Scorer | None = None, keep_history: bool = False,
-                   concurrent: bool = True) -> DataFrame:
+                   concurrent: bool = True, requests: DataFrame | None = None) -> DataFrame:
     """Run the chosen jobs with one run date and publish their seven outputs.
 
     The jobs read shared inputs but write disjoint tables, so with
@@ -184,6 +185,7 @@ def weekly_refresh(spark: SparkSession, source: TableSource | str, publication:
     so after a stop part-way through, running again with the same ``as_of``
     leaves every target exactly as one clean run would.  With
     ``keep_history`` the fleet valuation is also kept as a dated snapshot.
+    The ad hoc job values ``requests`` if given, else the source's table.
     Returns one row per published table with its row count in the primary
     target.
     """
@@ -206,7 +208,7 @@ def weekly_refresh(spark: SparkSession, source: TableSource | str, publication:
             return out
         if job == "scenario":
             return dict(scenario_valuation=scenario_report(spark, source, publication, day, scorer))
-        return dict(adhoc_valuation=adhoc_report(spark, source, publication, day, scorer=scorer))
+        return dict(adhoc_valuation=adhoc_report(spark, source, publication, day, requests, scorer))
 
     published: dict[str, DataFrame] = {}
     if concurrent and len(jobs) > 1:

@@ -10,20 +10,23 @@ under the session's work folder (``autovalue.work.dir``, or below
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autovalue import DEFAULT_AS_OF
+from autovalue.functions import as_date
 from autovalue.operators import audits
 from autovalue.operators import fleet as fl
 from autovalue.operators import market as mk
-from autovalue.operators.fitting import fit_price_model, fitted_coefficients
+from autovalue.operators.fitting import fit_price_model, fitted_auction_factors, fitted_coefficients, lot_requests
 from autovalue.operators.joins import spread
 from autovalue.operators.listings import clean_listings as _clean
 from autovalue.operators.listings import listing_rejects as _rejects
 from autovalue.operators.listings import with_retention
 from autovalue.operators.scoring import linear_scorer
-from autovalue.operators.trained_model import listing_requests, pipeline_scorer, train_retention_model
 from autovalue.operators.valuation import (
     FleetValuation,
     adhoc_prices,
@@ -34,8 +37,7 @@ from autovalue.plans import jobs
 from autovalue.plans.inputs import Inputs
 from autovalue.schemas import CLEAN_COLUMNS, COMPARABLES_OUT, COMPARABLE_COLUMNS, OUTPUT_SCHEMAS, REQUEST_COLUMNS
 from autovalue.sources.csv import export_csv, read_csv_table
-from autovalue.sources.targets import Publication
-from autovalue.sources.workspace import work_root
+from autovalue.sources.workspace import stored, work_root
 
 Day = _dt.date | str
 
@@ -43,7 +45,7 @@ Day = _dt.date | str
 def _published(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     """Replace ``table`` in the session's primary target, export it as CSV, return what was written."""
     full = jobs.default_publication(spark)
-    return Publication(primary=full.primary, csv_root=full.csv_root).publish(spark, table, df, OUTPUT_SCHEMAS[table])
+    return replace(full, replicas=()).publish(spark, table, df, OUTPUT_SCHEMAS[table])
 
 
 def _clean_rows(spark: SparkSession, data_dir: str, as_of: Day) -> DataFrame:
@@ -178,7 +180,7 @@ def thin_trim_widening_gain(spark: SparkSession, data_dir: str, as_of: Day = DEF
                             min_rows: int = 800) -> DataFrame:
     """Exact and widened row counts of every thin trim."""
     _, clean, exact = _exact(spark, data_dir, as_of)
-    return mk.widening_gain(clean, mk.thin_trim_groups(mk.trim_counts(exact), min_rows), cache=True)
+    return mk.widening_gain(clean, stored(mk.thin_trim_groups(mk.trim_counts(exact), min_rows)))
 
 
 def series_comparables_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +236,7 @@ def forward_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_requests(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Unsold vehicles' requests at five future valuation dates."""
-    mapped = mapped_fleet(spark, data_dir)
-    unsold = fl.stock_cohort(mapped).unionByName(fl.forward_cohort(mapped))
-    return fl.expand_horizon(unsold, as_of)
+    return fl.expand_horizon(fl.unsold_cohorts(mapped_fleet(spark, data_dir)), as_of)
 
 
 def raw_fleet_requests(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
@@ -296,7 +296,7 @@ def _fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day, coefficient
     inp = Inputs(spark, data_dir)
     coeffs = inp.coefficients if coefficients is None else coefficients
     scorer = linear_scorer(inp.catalog, coeffs)
-    return inp, FleetValuation(jobs.build_fleet_requests(inp, as_of), scorer, cache=False)
+    return inp, FleetValuation(stored(jobs.build_fleet_requests(inp, as_of)), scorer, cache=False)
 
 
 def vehicle_prices(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
@@ -338,24 +338,28 @@ def price_model_fit(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_
 def fitted_fleet_valuation(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Fleet valuation with coefficients learned from the market."""
     inp = Inputs(spark, data_dir)
-    coeffs = fitted_coefficients(fit_price_model(_clean(inp.listings, as_of)), inp.coefficients)
+    coeffs = stored(fitted_coefficients(fit_price_model(_clean(inp.listings, as_of)), inp.coefficients))
     inp, valuation = _fleet_valuation(spark, data_dir, as_of, coeffs)
     return valuation.fleet_valuation(inp.financials)
 
 
-def external_price_model(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
-    """Market listings valued by a price model trained on the market itself.
+def external_price_model(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF,
+                         test_days: int = 90) -> DataFrame:
+    """Fleet requests and auction lots valued by a price model trained on the market and on auctions.
 
-    A Spark ML retention pipeline is fitted on the clean listings and
-    plugged in as the scorer; the requests are the listings' own models,
-    registrations, mileages and last-seen days, scored in every province
-    the model knows.
+    Listing prices are fitted on the clean listings, auction prices on the
+    lots sold more than ``test_days`` before the run date, so later lots can
+    test the model.  Each distinct request of a catalogue model is scored in
+    every province.
     """
     inp = Inputs(spark, data_dir)
-    clean = _clean(inp.listings, as_of)
-    model = train_retention_model(clean)
-    requests = spread(listing_requests(clean), "select_model_id", "select_regDate")
-    return pipeline_scorer(model, inp.catalog)(requests)
+    listed = stored(fitted_coefficients(fit_price_model(_clean(inp.listings, as_of)), inp.coefficients))
+    past = inp.auction_results.where(F.col("auction_date") < F.lit(as_date(as_of) - _dt.timedelta(days=test_days)))
+    model = stored(fitted_auction_factors(listed, past, inp.catalog))
+    columns = [c for c in REQUEST_COLUMNS if c != "car_id"]
+    cars = fleet_requests(spark, data_dir, as_of).select(*columns)
+    requests = cars.unionByName(lot_requests(inp.auction_results).select(*columns)).distinct()
+    return linear_scorer(inp.catalog, model)(spread(requests, *columns))
 
 
 def scenario_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,6 +423,6 @@ def weekly_refresh(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_O
 
 def comparables_csv_export(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Export the comparable set as header CSV; returns the file read back."""
-    path = work_root(spark) + "/exports/comparables"
+    path = f"{work_root(spark)}/exports/{uuid4().hex}/comparables"
     export_csv(_comparables(spark, data_dir, as_of, 800).select(*COMPARABLE_COLUMNS), path)
     return read_csv_table(spark, path, COMPARABLES_OUT)

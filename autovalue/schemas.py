@@ -79,6 +79,11 @@ ADHOC_REQUESTS = struct(
     "select_partition_month DATE"
 )
 
+AUCTION_RESULTS = struct(
+    "lot_id BIGINT, id_che300 BIGINT, province STRING, auction_date DATE, regDate DATE, "
+    "mile DECIMAL(8,2), auction_price DECIMAL(12,2)"
+)
+
 INPUT_SCHEMAS: dict[str, StructType] = {
     "listings": LISTINGS,
     "model_catalog": MODEL_CATALOG,
@@ -87,6 +92,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "fleet": FLEET,
     "financials": FINANCIALS,
     "adhoc_requests": ADHOC_REQUESTS,
+    "auction_results": AUCTION_RESULTS,
 }
 
 LISTING_COLUMNS = [f.name for f in LISTINGS.fields]

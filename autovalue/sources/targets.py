@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from autovalue.functions import as_date
 from autovalue.sources.csv import export_csv
+from autovalue.sources.workspace import stored
 
 
 class Target:
@@ -98,11 +99,17 @@ class JdbcTarget(Target):
 
 @dataclass(frozen=True)
 class Publication:
-    """The primary target, its replicas and an optional CSV export folder."""
+    """The primary target, its replicas and an optional CSV export folder.
+
+    With ``keep_runs`` the rows are first written to a folder of their own in
+    the working folder.  What ``publish`` returns then stays readable after
+    a later run has replaced the targets.
+    """
 
     primary: Target
     replicas: tuple[Target, ...] = ()
     csv_root: str | None = None
+    keep_runs: bool = False
 
     def publish(self, spark: SparkSession, table: str, df: DataFrame, schema: StructType,
                 as_of: _dt.date | None = None) -> DataFrame:
@@ -112,12 +119,16 @@ class Publication:
         are replaced.
         """
         rows = df.select(*schema.names)
+        if self.keep_runs:
+            rows = stored(rows)
         if as_of is None:
             self.primary.replace(rows, table)
             written = self.primary.read(spark, table, schema)
         else:
             self.primary.replace_snapshot(rows, table, as_of)
             written = self.primary.read(spark, table, schema).where(F.col("add_date") == F.lit(as_date(as_of)))
+        if self.keep_runs:
+            written = rows
         for replica in self.replicas:
             if as_of is None:
                 replica.replace(written, table)

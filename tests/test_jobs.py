@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from autovalue.plans import jobs, queries
 from autovalue.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
 from autovalue.sources import FileTarget, Publication
@@ -96,3 +98,34 @@ def test_concurrent_and_sequential_refreshes_publish_the_same(spark, data_root,
     jobs.weekly_refresh(spark, d, together)
     jobs.weekly_refresh(spark, d, one_by_one, concurrent=False)
     assert snapshot(spark, together, OUTPUT_SCHEMAS) == snapshot(spark, one_by_one, OUTPUT_SCHEMAS)
+
+
+class FailsOnce(FileTarget):
+    """A replica whose first write of ``comparables`` fails."""
+
+    failed = []
+
+    def replace(self, df, table):
+        if table == "comparables" and not self.failed:
+            self.failed.append(table)
+            raise OSError("replica out of reach")
+        super().replace(df, table)
+
+
+def test_a_rerun_mends_a_stop_between_primary_and_replica(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    clean, broken = publication(f"{scratch}/clean"), publication(f"{scratch}/broken")
+    stopping = Publication(broken.primary, (FailsOnce(broken.replicas[0].root),), broken.csv_root)
+    with pytest.raises(OSError, match="out of reach"):
+        jobs.weekly_refresh(spark, d, stopping, concurrent=False)
+    jobs.weekly_refresh(spark, d, stopping)
+    jobs.weekly_refresh(spark, d, clean)
+    assert snapshot(spark, clean, OUTPUT_SCHEMAS) == snapshot(spark, broken, OUTPUT_SCHEMAS)
+
+
+def test_results_stay_readable_after_later_runs(spark, data_root):
+    runs = [(f"{data_root}/{d}", day) for d in ("sf0.001", "odd") for day in ("2018-09-17", "2017-09-17")]
+    held = [queries.series_counts(spark, *run) for run in runs]
+    for run, df in zip(runs, held):
+        per_series = queries.clean_listings(spark, *run).groupBy("series").count()
+        assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, per_series.collect()), key=repr)
