@@ -83,14 +83,3 @@ def pipeline_scorer(model: PipelineModel, catalog: DataFrame, auction_share: flo
         return out.select(*base, "select_model_name", "select_model_price", "province", "fb", "pm", *others, *tail)
 
     return score
-
-
-def listing_requests(clean: DataFrame) -> DataFrame:
-    """Distinct requests describing the market's own listings: model, registration,
-    mileage and the day the listing was last seen."""
-    return clean.select(
-        F.col("id_che300").alias("select_model_id"),
-        F.col("regDate").alias("select_regDate"),
-        F.col("mile").cast("decimal(10,2)").alias("select_mile"),
-        F.col("update_time").cast("date").alias("select_partition_month"),
-    ).where(F.col("select_model_id").isNotNull()).distinct()

@@ -4,10 +4,11 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from autovalue.functions import strict_mean
-from autovalue.operators.scoring import linear_model_pandas, linear_scorer, pandas_scorer
+from autovalue.operators.scoring import linear_scorer, pandas_scorer
 from autovalue.operators.valuation import FleetValuation, mark_unsold, province_prices, vehicle_prices
 from autovalue.plans import queries
 from autovalue.plans.inputs import Inputs
+from tests.linear_model import linear_model_pandas
 
 SCORES = "k INT, fb DECIMAL(12,4)"
 
