@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from autovalue.llm.bpe import decode, encode, read_spec
 from autovalue.llm.decontamination import contamination, phrase_matches
-from autovalue.llm.licenses import scan_licences
+from autovalue.llm.licenses import licence_texts, scan_licences
 from autovalue.llm.page_text import main_text
 from autovalue.llm.quality import document_quality, quality_model, with_quality
 from autovalue.llm.url_filter import judge_urls
@@ -79,3 +79,15 @@ def test_licences_come_from_the_nearest_directory(spark):
     got = {r.path: (r.licence, r.origin) for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got["a/b/c/x.py"] == ("Apache-2.0", "a/b") and got["a/y.py"] == ("MIT", "a")
     assert got["z.py"] == (None, None) and got["a/b/own.py"] == ("MIT", "own")
+
+
+def test_headers_licence_texts_and_tags_are_known_among_ordinary_files(spark):
+    texts = licence_texts()
+    rows = [(f"t{i}/{name}/x.c", f"#!/bin/sh\n// Copyright 2020 Some People\n{text}\nint main() {{ return {i}; }}") for i, (name, text) in enumerate(texts)]
+    apache = " ".join(next(t for n, t in texts if n == "Apache-2.0" and len(t) < 1000).split())
+    rows += [("one/Apache-2.0/line.c", f"/* {apache} */\nint x;"), ("tag/MIT/a.rs", "// SPDX-License-Identifier: MIT\nfn main() {}")]
+    rows += [("tag/GPL-2.0/a.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("tag/MIT OR Apache-2.0/b.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0")]
+    plain = "This is the work of a person who may use any of the other files, and it is not for you to see.\nThe version {} was in the house."
+    rows += [(f"plain/{i}/None.txt", plain.format(i)) for i in range(500)]
+    found = scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert [(r.path, r.licence) for r in found if r.licence != (None if r.path.startswith("plain") else r.path.split("/")[1])] == []
