@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autovalue.llm.bpe import encode, read_spec
@@ -17,34 +17,49 @@ from autovalue.llm.decontamination import contamination, phrase_matches
 from autovalue.llm.exact_dedup import exact_duplicates
 from autovalue.llm.near_duplicates import near_duplicates
 from autovalue.llm.quality import THRESHOLD, quality_model, with_quality
-from autovalue.llm.tables import table
+from autovalue.llm.tables import stored, table
 from autovalue.sources.workspace import work_root
 
 
+#: The key every row gets in the first stage; ids can be missing or repeated.
+ROW = "__row"
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped`` (column ``gone``)."""
-    return docs.join(dropped.select("gone").distinct(), F.col("doc_id") == F.col("gone"), "left_anti")
+    """``docs`` without the rows whose key is in ``dropped`` (column ``gone``)."""
+    return docs.join(dropped.select("gone").distinct(), F.col(ROW) == F.col("gone"), "left_anti")
+
+
+def rank() -> Column:
+    """What orders rows: their id, rows without one last, then their key."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(ROW).alias("row"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects, and give every row its key."""
     model = quality_model(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     return with_quality(docs, model, score_col="__score").where(F.col("__score") >= THRESHOLD).drop("__score")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).where("not kept").withColumnRenamed("id", "gone"))
+    """Keep one row of each group of equal texts."""
+    copies = exact_duplicates(docs.select(rank().alias("rank"), "text"), id_col="rank").where("not kept")
+    return without(docs, copies.select(F.col("id.row").alias("gone")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("component != doc").withColumnRenamed("doc", "gone"))
+    """Keep the first row of each group of near duplicates."""
+    later = stored(near_duplicates(docs, doc_col=ROW).where("component != doc").select("component", "doc"))
+    grouped = later.union(later.select("component", F.col("component").alias("doc")).distinct())
+    ranked = stored(docs.select(F.col(ROW).alias("doc"), rank().alias("rank")).join(grouped, "doc"))
+    first = ranked.groupBy("component").agg(F.min("rank").alias("first")).select(F.col("first.row").alias("doc"))
+    return without(docs, ranked.join(first, "doc", "left_anti").withColumnRenamed("doc", "gone"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark text."""
-    found = contamination(*phrase_matches(docs, table(spark, sf_dir, "benchmark")))
+    found = contamination(*phrase_matches(docs, table(spark, sf_dir, "benchmark"), doc_col=ROW))
     return without(docs, found.where("n_hit > 0").withColumnRenamed("doc", "gone"))
 
 
