@@ -60,6 +60,17 @@ def test_page_text_leaves_out_what_repeats(spark):
     assert got[3] == "Title 3\nFish & chips 3\nend of 3" and got[6] == got[7] == ""
 
 
+def test_a_name_on_the_whole_page_does_not_silence_it(spark):
+    story = "A long story about fish that swim in the river, number {}."
+    pages = [
+        "<html><head><title>t</title><body class='has-sidebar'><nav>Home</nav><p>{}</p></body></html>", "<body class='comments-open'><p>{}</p><div id=comments>Nice</div>",
+        "<html><body><form action=x><div class=ad>Buy</div><p>{}</p></form></body></html>",
+    ]
+    rows = [(i, f"http://h{i}.x/", page.format(story.format(i))) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: story.format(i) for i in range(len(pages))}
+
+
 def test_rules_then_reputation_decide(spark):
     urls = ["http://A.com/x", "https://example.com/en/1", "https://www.example.com/en/1", "http://q.net/es/", "http://bad.org/1", "http://ok.org/1", None, "x"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
