@@ -71,6 +71,18 @@ def test_a_name_on_the_whole_page_does_not_silence_it(spark):
     assert got == {i: story.format(i) for i in range(len(pages))}
 
 
+def test_copied_pages_keep_their_headlines_and_tables(spark):
+    words = lambda name, n=150: " ".join(f"{name}{i * 7 % 97}x{i}" for i in range(n))
+    page = lambda title, text, more="": f"<html><body><div>All our shops</div><article><h1>{title}</h1><p>{text}</p>{more}</article></body></html>"
+    pages = [page(f"Title {i}", words(f"w{i}q")) for i in range(30)]
+    pages += [page("Same title", words("copied") + f" edit{i}") for i in range(60)]
+    pages += [page("Prices", words("prices"), "<table><tr><td>Price list</table>")] * 2
+    rows = [(i, "http://a.b/c", html) for i, html in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[3] == f"Title 3\n{words('w3q')}" and got[40].startswith("Same title\n")
+    assert got[90] == got[91] == f"Prices\n{words('prices')}\nPrice list"
+
+
 def test_rules_then_reputation_decide(spark):
     urls = ["http://A.com/x", "https://example.com/en/1", "https://www.example.com/en/1", "http://q.net/es/", "http://bad.org/1", "http://ok.org/1", None, "x"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
