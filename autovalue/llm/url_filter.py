@@ -1,15 +1,16 @@
 """Which pages to fetch, by explicit rules and by the reputation of their host.
 
 Labelled pages vote on their host.  Hosts with few votes lean on their
-registered domain, domains on their suffix, and suffixes on all pages: each
+registered domain, domains on their public suffix, and suffixes on all pages: each
 level is the beta prior of the one below, as strong as the votes of that level
-agree.  A host is blocked when even the lower bound of its share of bad pages
+agree and as the prior itself is sure.  A host is blocked when even the lower bound of its share of bad pages
 is too high.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files as resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,41 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<name:string,verdict:string>")
 
 
+def public_suffixes(spark: SparkSession) -> DataFrame:
+    """``ending, more``: host names with this ending have a public suffix of ``more`` labels more than it.
+
+    ``more`` is 0, 1 for rules that hold for any label before the ending, and -1 for exceptions from those.
+    """
+    lines = (resources("autovalue.llm") / "public_suffix_list.dat").read_text("utf-8").splitlines()
+    rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    rules |= {".".join(p if p.isascii() else "xn--" + p.encode("punycode").decode() for p in rule.split(".")) for rule in rules}
+    rule = F.col("rule")
+    more = F.when(rule.startswith("!"), -1).when(rule.startswith("*."), 1).otherwise(0)
+    listed = spark.range(1).select(F.explode(F.split(F.lit(" ".join(sorted(rules))), " ")).alias("rule"))
+    return listed.select(F.regexp_replace(rule, r"^(!|\*\.)", "").alias("ending"), more.alias("more"))
+
+
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """``hosts`` (key, n, bad; one row each) with their registered domain ``parent`` and its public ``suffix``.
+
+    The domain has one label more than the suffix.  Hosts under no listed suffix
+    have their last label as suffix; numeric addresses are domains of their own.
+    """
+    name = F.regexp_replace("key", r"^.*@|\.?(:[0-9]*)?$", "")
+    labels = F.split("name", r"\.")
+    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n, F.lit(0)) + 1, F.size(labels)), ".")
+    endings = hosts.withColumn("name", name).withColumn("i", F.explode(F.sequence(F.lit(1), F.size(labels))))
+    met = endings.withColumn("at", last(F.col("i"))).join(stored(public_suffixes(hosts.sparkSession)), F.col("at") == F.col("ending"), "left")
+    length = F.col("i") + F.col("more")
+    rule = F.when(length <= F.size(labels), F.struct((F.col("more") < 0).alias("exception"), length.alias("length")))
+    found = met.groupBy("key", "name", "n", "bad").agg(F.coalesce(F.max(rule)["length"], F.lit(1)).alias("length"))
+    address = F.col("name").rlike(r"^([0-9.]+|\[.*)$")
+    return found.select(
+        "key", "n", "bad", F.when(address, F.col("name")).otherwise(last(F.col("length") + 1)).alias("parent"),
+        F.when(address, F.lit("")).otherwise(last(F.col("length"))).alias("suffix"),
+    )
+
+
 def _with_posterior(votes: DataFrame, parents: DataFrame | None, key: str, parent: str | None) -> DataFrame:
     """``votes`` (key, bad, n) with the posterior beta parameters ``a`` and ``b``, given those of their parents."""
     mean = F.col("pa") / (F.col("pa") + F.col("pb"))
@@ -62,7 +98,10 @@ def _with_posterior(votes: DataFrame, parents: DataFrame | None, key: str, paren
     spread = F.col("n") * (F.col("bad") / F.col("n") - mean) ** 2 / (mean * (1 - mean)) - 1
     agree = joined.where("n > 1").agg((F.sum(spread) / F.sum(F.col("n") - 1)).alias("rho")).first().rho
     rho = min(max(agree or 0.0, 0.005), 0.5)
-    weight = (1 - rho) / rho
+    weight = F.lit((1 - rho) / rho)
+    if parents is not None:  # how unsure the parent's own share is adds to the spread around it
+        unsure = 1 / (F.col("pa") + F.col("pb") + 1)
+        weight = 1 / (unsure + (1 - unsure) * rho) - 1
     return joined.select(
         "key", *(["parent"] if "parent" in votes.columns else []),
         (mean * weight + F.col("bad")).alias("a"), ((1 - mean) * weight + F.col("n") - F.col("bad")).alias("b"),
@@ -76,12 +115,10 @@ def host_reputation(votes: DataFrame) -> DataFrame:
     empty host has no reputation and no row.
     """
     n, bad = F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad")
-    domain = F.substring_index("host", ".", -2)
-    hosts = stored(votes.where("host != ''").groupBy(F.col("host").alias("key"), domain.alias("parent")).agg(n, bad))
-    total = lambda df, parent: df.groupBy(F.col("parent").alias("key"), parent.alias("parent")).agg(
+    hosts = stored(with_domain(votes.where("host != ''").groupBy(F.col("host").alias("key")).agg(n, bad)))
+    domains = hosts.groupBy(F.col("parent").alias("key"), F.col("suffix").alias("parent")).agg(
         F.sum("n").alias("n"), F.sum("bad").alias("bad")
     )
-    domains = total(hosts, F.substring_index("parent", ".", -1))
     suffixes = domains.groupBy(F.col("parent").alias("key")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     top = stored(_with_posterior(suffixes, None, "key", None))
     middle = stored(_with_posterior(domains, top, "key", "parent"))

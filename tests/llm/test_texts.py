@@ -10,7 +10,7 @@ from autovalue.llm.decontamination import contamination, phrase_matches
 from autovalue.llm.licenses import licence_texts, scan_licences
 from autovalue.llm.page_text import main_text
 from autovalue.llm.quality import document_quality, quality_model, with_quality
-from autovalue.llm.url_filter import judge_urls
+from autovalue.llm.url_filter import judge_urls, with_domain
 
 
 def test_ids_and_text_equal_the_tokenizer_librarys(odd_docs, texts):
@@ -94,6 +94,21 @@ def test_rules_then_reputation_decide(spark):
     }
 
 
+def test_sites_below_a_suffix_of_several_labels_are_apart(spark):
+    votes = [("http://bad.co.uk/", True)] * 60 + [(f"http://g{i}.co.uk/", False) for i in range(10)] * 10
+    votes += [("http://new.bad.co.uk/", None), ("http://other.co.uk/", None)]
+    pages = spark.createDataFrame([("http://new.bad.co.uk/",), ("http://other.co.uk/",)], "url string")
+    got = {r.host: r.verdict for r in judge_urls(pages, spark.createDataFrame(votes, "url string, bad boolean")).collect()}
+    assert got == {"new.bad.co.uk": "block", "other.co.uk": "allow"}
+    domains = {
+        "a.b.co.uk:80": ("b.co.uk", "co.uk"), "x.me.github.io": ("me.github.io", "github.io"), "a.b.c.ck": ("b.c.ck", "c.ck"),
+        "a.www.ck": ("www.ck", "ck"), "a.b.example.com": ("example.com", "com"), "localhost": ("localhost", "localhost"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"), "10.0.0.1": ("10.0.0.1", ""), "co.uk": ("co.uk", "co.uk"),
+    }
+    hosts = spark.createDataFrame([(h, 1, 0) for h in domains], "key string, n long, bad long")
+    assert {r.key: (r.parent, r.suffix) for r in with_domain(hosts).collect()} == domains
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
