@@ -130,9 +130,11 @@ def manifest(leaves: DataFrame, group: str, order: str, leaf: str = "leaf", bloc
     group's ``subroot``; the subroots in the order of ``group`` give ``root``.
     NULL comes first in both and is a group of its own.  ``witness`` lists, from
     the leaf to the root, the digests before and after each node on the way.
-    Repeated rows are leaves of their own.  Of an empty table nothing is returned.
+    Repeated rows are leaves of their own, and other columns with the name of a
+    new one are replaced.  Of an empty table nothing is returned.
     ``block_levels`` levels of the tree at a time are built inside one task.
     """
+    leaves = leaves.drop(*{"subroot", "root", "witness"}.difference((group, order, leaf)))
     placed = _placed(leaves.withColumn("__node", F.col(leaf)), [group], [order, leaf])
     inner = _witnessed(placed, [group], block_levels).withColumnsRenamed({"root": "subroot", "witness": "__inner"})
     inner = inner.drop("__node", "__count")

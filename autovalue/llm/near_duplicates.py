@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from autovalue.llm.components import components
 from autovalue.llm.repeats import SHARED, bucket_count, repeated_positions
 from autovalue.llm.tables import stored, table
-from autovalue.llm.text_arrays import mixed, prefix_sums, run_hash, span_hash, text_slices, word_spans
+from autovalue.llm.text_arrays import mixed, run_hash, text_slices, word_hashes, word_spans
 
 #: Words of a shingle, and the least similarity of linked documents in hundredths.
 SHINGLE, PERCENT = 5, 80
@@ -35,7 +35,7 @@ MARKS = 1 << 27
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> list[np.ndarray]:
     """The distinct shingles of each text; a text of fewer words is one shingle, one of none has none."""
     starts, stops, firsts = word_spans(data, ends)
-    names = span_hash(prefix_sums(data, fold_case=True), starts, stops)
+    names = word_hashes(data, starts, stops)
     runs = run_hash(names, size)
     out = []
     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist()):

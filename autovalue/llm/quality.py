@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autovalue.llm.tables import table
-from autovalue.llm.text_arrays import prefix_sums, span_hash, text_slices, word_spans
+from autovalue.llm.text_arrays import HASHED_BYTES, text_slices, word_hashes, word_spans
 
 #: Labelled rows the model is fitted on at most.
 MAX_TRAINING_ROWS = 20_000
@@ -45,11 +45,14 @@ def text_features(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     n = len(ends) - 1
     size = np.diff(ends)
     kinds = _kinds()[data]
-    owner = np.repeat(np.arange(n), size)
-    counts = np.bincount(owner * 7 + kinds, minlength=7 * n).reshape(n, 7)[:, 1:]
+    counts = np.zeros((n, 7))
+    for i, (start, stop) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
+        for at in range(start, stop, HASHED_BYTES):
+            counts[i] += np.bincount(kinds[at : min(stop, at + HASHED_BYTES)], minlength=7)
+    counts = counts[:, 1:]
     starts, stops, firsts = word_spans(data, ends)
     words = np.diff(firsts)
-    names = span_hash(prefix_sums(data, fold_case=True), starts, stops)
+    names = word_hashes(data, starts, stops)
     of = np.repeat(np.arange(n), words)
     again = np.zeros(len(names), bool)
     again[1:] = (names[1:] == names[:-1]) & (of[1:] == of[:-1])

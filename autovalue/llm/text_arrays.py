@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once.
 SLICE_BYTES = 4 << 20
+#: Bytes whose words are hashed at once, in a long text too.
+HASHED_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -65,7 +67,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def prefix_sums(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Rolling sums from which ``span_hash`` reads the hash of any span of ``data``."""
-    room = 1 << max(22, int(len(data)).bit_length())
+    room = 1 << max(20, int(len(data)).bit_length())
     up, down = powers(room)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(byte_codes(fold_case)[data] * up[: len(data)], out=sums[1:])
@@ -92,6 +94,17 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, stops, np.searchsorted(starts, ends)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of words, A-Z in lower case, taken over ``HASHED_BYTES`` of text at a time."""
+    out, i = np.zeros(len(starts), np.uint64), 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(stops, starts[i] + HASHED_BYTES, "right")))
+        sums = prefix_sums(data[starts[i] : stops[j - 1]], fold_case=True)
+        out[i:j] = span_hash(sums, starts[i:j] - starts[i], stops[i:j] - starts[i])
+        i = j
+    return out
+
+
 def run_hash(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every ``length`` consecutive entries of ``words``."""
     n = len(words) - length + 1

@@ -1,11 +1,16 @@
 """Copies, near copies and repeated passages against plain loops over the same texts."""
 
 import re
+import tracemalloc
+from functools import partial
+
+import numpy as np
 
 from autovalue.llm.byte_repeats import COVER, PERIOD, remove_repeated_bytes
 from autovalue.llm.components import components
 from autovalue.llm.exact_dedup import exact_duplicates
-from autovalue.llm.near_duplicates import near_duplicates
+from autovalue.llm.near_duplicates import near_duplicates, shingle_sets
+from autovalue.llm.quality import text_features
 from autovalue.llm.word_repeats import remove_repeats
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,3 +80,16 @@ def test_empty_tables_give_empty_results(odd_docs):
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(40)}
+
+
+def test_a_very_long_text_takes_little_more_than_its_own_size():
+    """Peak memory, by the interpreter's own count, of features and shingles of a text of 32 MB."""
+    words = np.random.default_rng(3).integers(97, 123, 32 << 20, dtype=np.uint8)
+    words[::7] = 32
+    ends = np.array([0, len(words)])
+    for work in (text_features, partial(shingle_sets, size=5)):
+        tracemalloc.start()
+        work(words, ends)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 450 << 20

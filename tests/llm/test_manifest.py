@@ -58,7 +58,7 @@ def test_every_witness_leads_to_the_root(spark, tmp_path, monkeypatch, levels):
 
 
 def test_repeated_rows_and_empty_tables_have_a_manifest(spark):
-    rows = spark.createDataFrame([(1, "a", "x")] * 4 + [(None, None, "y")], "id int, part string, leaf string")
+    rows = spark.createDataFrame([(1, "a", "x")] * 4 + [(None, None, "y")], "id int, part string, leaf string").withColumn("root", F.lit(1))
     got = mf.manifest(rows, "part", "id").collect()
     assert len(got) == 5 and len({r.root for r in got}) == 1
     assert mf.manifest(rows.limit(0), "part", "id").count() == 0
