@@ -23,11 +23,13 @@ from autovalue.sources.workspace import work_root
 
 #: The key every row gets in the first stage; ids can be missing or repeated.
 ROW = "__row"
+#: Column of the keys of rows to drop.
+GONE = "__gone"
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose key is in ``dropped`` (column ``gone``)."""
-    return docs.join(dropped.select("gone").distinct(), F.col(ROW) == F.col("gone"), "left_anti")
+    """``docs`` without the rows whose key is in ``dropped`` (column ``GONE``)."""
+    return docs.join(dropped.select(GONE).distinct(), F.col(ROW) == F.col(GONE), "left_anti")
 
 
 def rank() -> Column:
@@ -45,7 +47,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts."""
     copies = exact_duplicates(docs.select(rank().alias("rank"), "text"), id_col="rank").where("not kept")
-    return without(docs, copies.select(F.col("id.row").alias("gone")))
+    return without(docs, copies.select(F.col("id.row").alias(GONE)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +56,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     grouped = later.union(later.select("component", F.col("component").alias("doc")).distinct())
     ranked = stored(docs.select(F.col(ROW).alias("doc"), rank().alias("rank")).join(grouped, "doc"))
     first = ranked.groupBy("component").agg(F.min("rank").alias("first")).select(F.col("first.row").alias("doc"))
-    return without(docs, ranked.join(first, "doc", "left_anti").withColumnRenamed("doc", "gone"))
+    return without(docs, ranked.join(first, "doc", "left_anti").withColumnRenamed("doc", GONE))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark text."""
     found = contamination(*phrase_matches(docs, table(spark, sf_dir, "benchmark"), doc_col=ROW))
-    return without(docs, found.where("n_hit > 0").withColumnRenamed("doc", "gone"))
+    return without(docs, found.where("n_hit > 0").withColumnRenamed("doc", GONE))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
