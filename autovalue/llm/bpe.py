@@ -225,14 +225,12 @@ def encode(
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(shared.value)
         for texts in batches:
-            parts = []
             for group in _groups(texts):
                 ids = own.encode(group)
                 decoded = map(own.decode, ids) if decoded_col else [None] * len(ids)
-                parts.append(pa.StructArray.from_arrays(
+                yield pa.StructArray.from_arrays(
                     [pa.array(ids, pa.binary()), pa.array(list(decoded), pa.string())], ["ids", "decoded"]
-                ))
-            yield pa.concat_arrays(parts)
+                )
 
     made = docs.withColumn("__tokens", tokens(F.col(text_col))).withColumn(ids_col, F.col("__tokens.ids"))
     return (made.withColumn(decoded_col, F.col("__tokens.decoded")) if decoded_col else made).drop("__tokens")
