@@ -20,7 +20,8 @@ from autovalue.operators.scoring import SHARE_BOUNDS, priced_requests
 SINGULAR_TOLERANCE = 1e-9
 
 
-def _moments() -> list[Column]:
+def moments() -> list[Column]:
+    """The exact sums that a fit of ``quotes_p`` on ``user_years`` and ``mile`` needs."""
     x1, x2, y = F.col("user_years"), F.col("mile"), F.col("quotes_p")
     return [
         F.count(F.lit(1)).alias("n"),
@@ -35,7 +36,8 @@ def _moments() -> list[Column]:
     ]
 
 
-def _solve(m: DataFrame) -> DataFrame:
+def solved(m: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``rows`` and the coefficients of each row of sums; NULL where the fit is not unique."""
     n = F.col("n").cast("decimal(20,0)")
 
     def centered(a: str, b: str, ab: str) -> Column:
@@ -53,8 +55,7 @@ def _solve(m: DataFrame) -> DataFrame:
     b2 = (c11 * c2y - c12 * c1y) / det
     a = (F.col("sy").cast("double") - b1 * F.col("s1").cast("double") - b2 * F.col("s2").cast("double")) / F.col("n")
     return m.select(
-        "province",
-        "_total",
+        *keys,
         F.col("n").alias("rows"),
         F.when(unique, a).alias("intercept"),
         F.when(unique, b1).alias("per_year"),
@@ -70,12 +71,12 @@ def fit_price_model(clean: DataFrame) -> DataFrame:
     than 3 rows, or whose fit is not unique, takes the all-row coefficients
     and ``fallback`` is true.
     """
-    moments = (
+    sums = (
         clean.rollup("province")
-        .agg(*_moments(), F.grouping_id().alias("_gid"))
+        .agg(*moments(), F.grouping_id().alias("_gid"))
         .withColumn("_total", F.col("_gid") == 1)
     )
-    fits = small_side(_solve(moments), cache=True)
+    fits = small_side(solved(sums, ["province", "_total"]), cache=True)
     # The all-row fit is a single row, read by every province as a scalar
     # subquery value.
     total = fits.where(F.col("_total")).select(F.struct("intercept", "per_year", "per_mile")).scalar()

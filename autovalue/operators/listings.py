@@ -96,6 +96,14 @@ def clean_listings(listings: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, *
     return df.select(*CLEAN_COLUMNS)
 
 
+def plausible_listings(listings: DataFrame, **rules) -> DataFrame:
+    """Listings of any age of record that pass every cleaning rule but recency, with ``quotes_p``."""
+    df = with_retention(listings)
+    for name, predicate in cleaning_rules(**rules):
+        df = df if name == "recency" else df.where(predicate)
+    return df.select(*CLEAN_COLUMNS)
+
+
 def listing_rejects(listings: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, **rules) -> DataFrame:
     """Listings that cleaning drops, with ``reject_reason``, the first rule failed."""
     df = with_retention(listings)

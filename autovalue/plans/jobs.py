@@ -20,14 +20,16 @@ from autovalue import DEFAULT_AS_OF
 from autovalue.functions import as_date
 from autovalue.operators import fleet as fl
 from autovalue.operators import market as mk
-from autovalue.operators.listings import clean_listings
+from autovalue.operators.listings import clean_listings, plausible_listings
+from autovalue.operators.parameters import monthly_parameters, refreshed_coefficients, walk_forward_prices
+from autovalue.operators.prices import variety_summaries, variety_trend
 from autovalue.operators.scoring import Scorer, linear_scorer
 from autovalue.operators.valuation import FleetValuation, adhoc_prices, scenario_prices
 from autovalue.plans.inputs import Inputs
-from autovalue.schemas import FLEET_VALUATION_HISTORY_OUT, OUTPUT_SCHEMAS
+from autovalue.schemas import FLEET_VALUATION_HISTORY_OUT, OUTPUT_SCHEMAS, PRICE_COEFFICIENTS
 from autovalue.sources.tables import TableSource
 from autovalue.sources.targets import FileTarget, Publication
-from autovalue.sources.workspace import work_root
+from autovalue.sources.workspace import stored, work_root
 
 
 def default_publication(spark: SparkSession) -> Publication:
@@ -96,10 +98,11 @@ class FleetResult:
     province_valuation: DataFrame
 
 
-def build_fleet_requests(inp: Inputs, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Repaired fleet requests that also carry the car columns of the valuation."""
-    mapped = fl.map_models(inp.fleet, inp.config, keep=fl.CAR_COLUMNS)
-    raw = fl.raw_fleet_requests(mapped, as_of, extra=fl.CAR_COLUMNS)
+def build_fleet_requests(inp: Inputs, as_of: _dt.date | str = DEFAULT_AS_OF,
+                         extra: list[str] = fl.CAR_COLUMNS) -> DataFrame:
+    """Repaired fleet requests that also carry the ``extra`` fleet columns, by default those of the valuation."""
+    mapped = fl.map_models(inp.fleet, inp.config, keep=extra)
+    raw = fl.raw_fleet_requests(mapped, as_of, extra=extra)
     return fl.fleet_requests(raw, as_of, cache=True)
 
 
@@ -169,6 +172,50 @@ def adhoc_report(spark: SparkSession, source: TableSource | str, publication: Pu
                                as_of=as_date(as_of))
 
 
+def refresh_price_coefficients(spark: SparkSession, source: TableSource | str, publication: Publication,
+                               as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Learn the price parameters and replace the ``price_coefficients`` table with them, rounded to its types.
+
+    The run may read the table that it replaces: the new rows are kept first.
+    Returns them unrounded, with the number of auction lots behind each.
+    """
+    inp = Inputs(spark, source)
+    clean = clean_listings(inp.listings, as_of)
+    rows = stored(refreshed_coefficients(clean, inp.auction_results, inp.catalog, inp.coefficients, as_of))
+    typed = [F.bround(f.name, 4).cast(f.dataType).alias(f.name) if f.name != "province" else F.col(f.name) for f in PRICE_COEFFICIENTS]
+    publication.publish(spark, "price_coefficients", rows.select(*typed), PRICE_COEFFICIENTS)
+    return rows
+
+
+def walk_forward_backtest(spark: SparkSession, source: TableSource | str, publication: Publication,
+                          as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Value each sold car with the parameters known before its sale, next to the price it fetched.
+
+    The parameters of every month are also stored as dated snapshots of
+    ``price_parameters``.
+    """
+    inp = Inputs(spark, source)
+    learned = monthly_parameters(plausible_listings(inp.listings), inp.auction_results, inp.catalog, inp.coefficients, as_of)
+    parameters = stored(learned)
+    publication.primary.replace_snapshots(parameters, "price_parameters", "params_date")
+    sold = build_fleet_requests(inp, as_of, ["is_sold", "sell_time"]).where("is_sold = 1 AND sell_time IS NOT NULL")
+    sales = sold.select(
+        "car_id", "select_model_id", "select_regDate", "select_mile", F.col("sell_time").cast("date").alias("sale_date")
+    ).distinct()
+    money = inp.financials.select("car_id", "deal_price").distinct()
+    return walk_forward_prices(sales, parameters, inp.catalog).join(money, "car_id", "left").select(
+        "car_id", "select_model_id", "sale_date", "params_date", "predicted_price", "deal_price"
+    )
+
+
+def model_variety_trend(spark: SparkSession, source: TableSource | str, publication: Publication) -> DataFrame:
+    """Store each month's summary of the models on offer and follow their number from the stored ones."""
+    summaries = variety_summaries(plausible_listings(Inputs(spark, source).listings))
+    schema = summaries.schema
+    publication.primary.replace_snapshots(summaries, "model_variety", "month")
+    return variety_trend(stored(publication.primary.read(spark, "model_variety", schema)))
+
+
 JOBS = ("market", "fleet", "scenario", "adhoc")
 
 

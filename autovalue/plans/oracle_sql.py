@@ -346,6 +346,49 @@ ADHOC_REPORT = ADHOC_VALUATION
 
 ADHOC_REQUESTS_CSV = "SELECT select_model_id, select_regDate, select_mile, select_partition_month FROM adhoc_requests"
 
+_LISTED = "car_platform, location, regDate, update_time, mile, quotes"
+
+STOCK_PRICE_EVIDENCE = (
+    "SELECT car_id, select_model_id, select_regDate, CAST(position AS INTEGER) AS position, "
+    f"CAST(days_apart AS INTEGER) AS days_apart, {_LISTED} FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY car_id, select_model_id, select_regDate ORDER BY days_apart, update_time DESC, quotes, mile, "
+    "regDate DESC, car_platform, location) AS position FROM (SELECT r.*, l.*, "
+    "abs(datediff('day', l.regDate, r.select_regDate)) AS days_apart FROM ("
+    f"SELECT DISTINCT q.car_id, q.select_model_id, q.select_regDate FROM ({FLEET_REQUESTS}) q "
+    "JOIN fleet f ON f.car_id = q.car_id WHERE f.is_sold = 0 AND q.select_regDate <> DATE '1899-12-31') r "
+    f"JOIN (SELECT DISTINCT id_che300, {_LISTED} FROM ({CLEAN_LISTINGS}) c) l ON l.id_che300 = r.select_model_id) x) y "
+    "WHERE position <= 10"
+)
+
+_PEERS = f"SELECT *, {_BAND} AS user_years_d FROM ({CLEAN_LISTINGS}) c WHERE id_che300 IS NOT NULL"
+_PLACE = "MIN(CASE WHEN place = (CAST({} AS BIGINT) * peers + 3) // 4 THEN quotes_p END)"
+
+LISTING_PRICE_OUTLIERS = (
+    "SELECT b.*, peers, q1, q3, CASE WHEN quotes_p < q1 THEN 'low' ELSE 'high' END AS side "
+    f"FROM ({_PEERS}) b JOIN (SELECT id_che300 AS i, user_years_d AS d, peers, {_PLACE.format(1)} AS q1, {_PLACE.format(3)} AS q3 "
+    "FROM (SELECT *, COUNT(*) OVER (PARTITION BY id_che300, user_years_d) AS peers, row_number() OVER "
+    f"(PARTITION BY id_che300, user_years_d ORDER BY quotes_p) AS place FROM ({_PEERS}) p) n GROUP BY 1, 2, 3) q "
+    "ON b.id_che300 = i AND b.user_years_d IS NOT DISTINCT FROM d "
+    "WHERE quotes_p < q1 - 1.5 * (q3 - q1) OR quotes_p > q3 + 1.5 * (q3 - q1)"
+)
+
+STOCK_SALE_PLAN = (
+    "SELECT n.car_id, n.select_model_id, CASE WHEN n.pm IS NOT NULL THEN n.province END AS best_province, n.pm AS pm_now, "
+    "l.pm AS pm_last, CAST(10000 * n.pm - cost AS DECIMAL(18,2)) AS margin_now FROM (SELECT *, row_number() OVER ("
+    f"PARTITION BY car_id, select_model_id ORDER BY pm DESC, province) AS k FROM ({FLEET_SCORES}) s "
+    "WHERE select_partition_month = DATE '2018-09-17' AND car_id IN (SELECT car_id FROM fleet WHERE is_sold = 0)) n "
+    f"JOIN (SELECT DISTINCT * FROM ({FLEET_SCORES}) s WHERE select_partition_month = DATE '2019-01-19') l "
+    "ON l.car_id = n.car_id AND l.select_model_id = n.select_model_id AND l.province = n.province "
+    "LEFT JOIN (SELECT DISTINCT car_id, cost FROM financials) m ON m.car_id = n.car_id WHERE k = 1"
+)
+
+STOCK_VALUE_FORECAST = (
+    "SELECT project_name, select_partition_month, COUNT(*) AS cars, CAST(SUM(cost) AS DECIMAL(20,2)) AS cost, "
+    "CAST(10000 * SUM(v) AS DECIMAL(20,2)) AS expected_value, CAST(10000 * SUM(v) - SUM(cost) AS DECIMAL(20,2)) AS margin "
+    f"FROM (SELECT project_name, select_partition_month, car_id, MAX(cost) AS cost, {strict_mean('pm_price', 2)} AS v "
+    f"FROM ({FLEET_VALUATION}) f WHERE is_sold = 0 GROUP BY 1, 2, 3) c WHERE v IS NOT NULL AND cost IS NOT NULL GROUP BY 1, 2"
+)
+
 #: Query name to its SQL statement.
 ORACLES: dict[str, str] = {
     name.lower(): value

@@ -21,12 +21,15 @@ from autovalue.functions import as_date
 from autovalue.operators import audits
 from autovalue.operators import fleet as fl
 from autovalue.operators import market as mk
+from autovalue.operators import prices, stock
+from autovalue.operators.evidence import nearest_listings
 from autovalue.operators.fitting import fit_price_model, fitted_auction_factors, fitted_coefficients, lot_requests
 from autovalue.operators.joins import spread
 from autovalue.operators.listings import clean_listings as _clean
 from autovalue.operators.listings import listing_rejects as _rejects
-from autovalue.operators.listings import with_retention
+from autovalue.operators.listings import plausible_listings, with_retention
 from autovalue.operators.scoring import linear_scorer
+from autovalue.operators.type_names import suggest_types
 from autovalue.operators.valuation import (
     FleetValuation,
     adhoc_prices,
@@ -183,6 +186,21 @@ def thin_trim_widening_gain(spark: SparkSession, data_dir: str, as_of: Day = DEF
     return mk.widening_gain(clean, stored(mk.thin_trim_groups(mk.trim_counts(exact), min_rows)))
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Clean listings priced far off those of the same model and age."""
+    return prices.listing_price_outliers(_clean_rows(spark, data_dir, as_of))
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index of like-for-like asking prices per brand."""
+    return prices.market_price_index(plausible_listings(Inputs(spark, data_dir).listings))
+
+
+def model_variety_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different models on offer per province, by month and over a year, from stored monthly summaries."""
+    return jobs.model_variety_trend(spark, data_dir, jobs.default_publication(spark))
+
+
 def series_comparables_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned listings of every series holding a tracked catalogue model."""
     inp = Inputs(spark, data_dir)
@@ -271,6 +289,11 @@ def unmapped_fleet_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmapped_fleet_cars(inp.fleet, inp.config)
 
 
+def unmapped_type_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar configured types for each fleet type that matches none."""
+    return suggest_types(unmapped_fleet_cars(spark, data_dir), Inputs(spark, data_dir).config)
+
+
 def cars_without_financials(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Requested vehicles that lack a financial record."""
     inp = Inputs(spark, data_dir)
@@ -330,6 +353,36 @@ def sold_price_backtest(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT
     return _backtest(_vehicle_valuation(spark, data_dir, as_of))
 
 
+def stock_price_evidence(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` most similar market listings of every unsold vehicle with a known registration date."""
+    inp = Inputs(spark, data_dir)
+    known = (F.col("is_sold") == 0) & (F.col("select_regDate") != F.lit(fl.UNKNOWN_REG_DATE))
+    cars = jobs.build_fleet_requests(inp, as_of).where(known).select("car_id", "select_model_id", "select_regDate")
+    return nearest_listings(_clean(inp.listings, as_of), stored(cars.distinct()), k)
+
+
+def stock_sale_plan(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Best province, margin and price of waiting for every unsold vehicle."""
+    inp = Inputs(spark, data_dir)
+    requests = jobs.build_fleet_requests(inp, as_of, ["is_sold"])
+    return stock.stock_sale_plan(requests, linear_scorer(inp.catalog, inp.coefficients), inp.financials, as_of)
+
+
+def stock_value_forecast(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Expected value and margin of each project's unsold stock per valuation date."""
+    return stock.stock_value_forecast(_vehicle_valuation(spark, data_dir, as_of))
+
+
+def refresh_price_coefficients(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Learn and publish the price parameters; returns them unrounded."""
+    return jobs.refresh_price_coefficients(spark, data_dir, jobs.default_publication(spark), as_of)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Sold vehicles valued with the parameters known before their sale."""
+    return jobs.walk_forward_backtest(spark, data_dir, jobs.default_publication(spark), as_of)
+
+
 def price_model_fit(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Per-province linear retention coefficients fitted on clean listings."""
     return fit_price_model(_clean_rows(spark, data_dir, as_of))

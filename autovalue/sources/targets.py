@@ -30,6 +30,11 @@ class Target:
     def replace_snapshot(self, df: DataFrame, table: str, as_of: _dt.date, column: str = "add_date") -> None:
         raise NotImplementedError
 
+    def replace_snapshots(self, df: DataFrame, table: str, column: str = "add_date") -> None:
+        """Replace the snapshots of all dates in ``column`` of ``df``; other dates stay."""
+        for (day,) in df.select(column).distinct().collect():
+            self.replace_snapshot(df.where(F.col(column) == F.lit(day)), table, day, column)
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         raise NotImplementedError
 
@@ -56,6 +61,10 @@ class FileTarget(Target):
         day = as_date(as_of).isoformat()
         df.drop(column).write.mode("overwrite").format(self.format).save(f"{self.path(table)}/{column}={day}")
 
+    def replace_snapshots(self, df: DataFrame, table: str, column: str = "add_date") -> None:
+        writer = df.repartition(column).write.mode("overwrite").format(self.format).partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).format(self.format).load(self.path(table)).select(*schema.names)
 
