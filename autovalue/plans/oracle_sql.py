@@ -389,6 +389,29 @@ STOCK_VALUE_FORECAST = (
     f"FROM ({FLEET_VALUATION}) f WHERE is_sold = 0 GROUP BY 1, 2, 3) c WHERE v IS NOT NULL AND cost IS NOT NULL GROUP BY 1, 2"
 )
 
+_PLAIN = "trim(regexp_replace({}, ' +', ' ', 'g'))"
+_CHANGED = ", ".join(
+    f"CASE WHEN new_{c} IS DISTINCT FROM {c} THEN '{c}' END"
+    for c in ("id_che300", "series", "model_year", "model_name", "model_price", "auto", "province")
+)
+
+REPAIRED_LISTINGS = (
+    "SELECT car_platform, new_id_che300 AS id_che300, brand, new_series AS series, new_model_year AS model_year, "
+    "new_model_name AS model_name, new_model_price AS model_price, color, new_auto AS auto, location, "
+    "new_province AS province, regional, regDate, update_time, user_years, mile, quotes, "
+    f"concat_ws(',', {_CHANGED}) AS repaired FROM (SELECT m.*, CASE WHEN car_id IS NULL THEN series ELSE car_series1 END AS new_series, "
+    "CASE WHEN car_id IS NULL THEN m.model_name ELSE c.model_name END AS new_model_name, "
+    "CASE WHEN car_id IS NULL THEN model_year ELSE substr(c.model_name, 1, 4) END AS new_model_year, "
+    "coalesce(c.model_price, m.model_price) AS new_model_price, upper(auto) AS new_auto, CASE WHEN province IN "
+    "(SELECT province FROM price_coefficients) THEN province ELSE coalesce(u.p, province) END AS new_province FROM ("
+    "SELECT l.*, CASE WHEN id_che300 IN (SELECT car_id FROM model_catalog) THEN id_che300 ELSE coalesce(o.i, id_che300) END "
+    f"AS new_id_che300 FROM listings l LEFT JOIN (SELECT {_PLAIN.format('model_name')} AS n, MIN(car_id) AS i FROM model_catalog "
+    f"GROUP BY 1 HAVING COUNT(*) = 1) o ON o.n = {_PLAIN.format('l.model_name')}) m "
+    "LEFT JOIN model_catalog c ON c.car_id = new_id_che300 LEFT JOIN (SELECT location AS a, province AS p, row_number() OVER "
+    "(PARTITION BY location ORDER BY COUNT(*) DESC, province) AS k FROM listings WHERE province IN "
+    "(SELECT province FROM price_coefficients) GROUP BY 1, 2) u ON u.a = location AND k = 1) r"
+)
+
 #: Query name to its SQL statement.
 ORACLES: dict[str, str] = {
     name.lower(): value

@@ -21,7 +21,7 @@ from autovalue.functions import as_date
 from autovalue.operators import audits
 from autovalue.operators import fleet as fl
 from autovalue.operators import market as mk
-from autovalue.operators import prices, stock
+from autovalue.operators import prices, repairs, stock
 from autovalue.operators.evidence import nearest_listings
 from autovalue.operators.fitting import fit_price_model, fitted_auction_factors, fitted_coefficients, lot_requests
 from autovalue.operators.joins import spread
@@ -186,6 +186,13 @@ def thin_trim_widening_gain(spark: SparkSession, data_dir: str, as_of: Day = DEF
     return mk.widening_gain(clean, stored(mk.thin_trim_groups(mk.trim_counts(exact), min_rows)))
 
 
+def repaired_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings mended from the catalogue and their city; replaces the table of repaired listings."""
+    inp = Inputs(spark, data_dir)
+    rows = repairs.repaired_listings(inp.listings, inp.catalog, inp.coefficients)
+    return replace(jobs.default_publication(spark), replicas=(), csv_root=None).publish(spark, "repaired_listings", rows, rows.schema)
+
+
 def listing_price_outliers(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Clean listings priced far off those of the same model and age."""
     return prices.listing_price_outliers(_clean_rows(spark, data_dir, as_of))

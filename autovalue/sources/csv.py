@@ -8,9 +8,9 @@ blanks are kept: they are part of the text keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from autovalue.schemas import ADHOC_REQUESTS
 
@@ -25,8 +25,6 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 # Marks a quoted empty field while reading, so that it can be told apart
@@ -52,10 +50,11 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+#: Written and read as Spark's own text for them, which has a fraction of the second only where it isn't zero.
+_TIMES = (TimestampType, TimestampNTZType)
+
 #: Low bits of ``monotonically_increasing_id``: the row's position in its partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -72,7 +71,8 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> N
     the rows.  A result without rows becomes one file with the header alone.
     """
     out = df.orderBy(*order_by) if order_by else df
-    line = F.to_csv(F.struct(*[F.col(c) for c in out.columns]), _FORMAT)
+    shown = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, _TIMES) else F.col(f.name) for f in out.schema]
+    line = F.to_csv(F.struct(*shown), _FORMAT)
     first = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))) == 0
     header = _header_text(out.columns) + "\r\n"
     value = F.when(first, F.concat(F.lit(header), line)).otherwise(line).alias("value")
@@ -90,12 +90,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     options = dict(_READ_OPTIONS)
     options.update({"multiLine": "true", "emptyValue": _EMPTY_MARK, "mode": "FAILFAST"})
-    df = spark.read.schema(schema).options(**options).csv(path)
+    read_as = [StructField(f.name, StringType()) if isinstance(f.dataType, _TIMES) else f for f in schema.fields]
+    df = spark.read.schema(StructType(read_as)).options(**options).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, StringType):
             c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        elif isinstance(f.dataType, _TIMES):
+            c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -106,7 +109,8 @@ def read_requests_csv(spark: SparkSession, path: str, schema: StructType = ADHOC
 
     Every field is read as text and converted with ``try_cast``, so an empty
     or unparsable field becomes NULL instead of failing the job, and the
-    columns may come in any order.
+    columns may come in any order.  Only a full ``yyyy-MM-dd`` is a date: a year
+    alone is not taken for its first day.
     """
     raw = (
         spark.read.option("header", "true")
@@ -118,4 +122,10 @@ def read_requests_csv(spark: SparkSession, path: str, schema: StructType = ADHOC
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"request file lacks columns {missing}")
-    return raw.select(*[F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def typed(f: StructField) -> Column:
+        text = F.trim(F.col(f.name))
+        full = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text) if isinstance(f.dataType, DateType) else text
+        return full.try_cast(f.dataType).alias(f.name)
+
+    return raw.select(*[typed(f) for f in schema.fields])

@@ -15,6 +15,7 @@ from autovalue.operators.evidence import nearest_listings
 from autovalue.operators.listings import clean_listings, plausible_listings, with_age_band
 from autovalue.operators.parameters import TERMS, monthly_parameters, refreshed_coefficients, walk_forward_prices
 from autovalue.operators.prices import variety_summaries, variety_trend
+from autovalue.operators.repairs import repaired_listings
 from autovalue.operators.type_names import suggest_types
 from autovalue.plans import jobs, queries
 from autovalue.schemas import AUCTION_RESULTS, MODEL_CATALOG, PRICE_COEFFICIENTS
@@ -222,3 +223,10 @@ def test_a_table_can_be_refreshed_from_itself(spark, data_root, scratch):
     published = {r.province: r for r in target.read(spark, "price_coefficients", PRICE_COEFFICIENTS).collect()}
     assert len(published) == len(rows) == 31
     assert all(abs(float(published[r.province].pm_factor) - r.pm_factor) <= 0.00005001 for r in rows)
+
+
+def test_mending_listings_again_changes_nothing(spark, data_root):
+    inp = queries.Inputs(spark, f"{data_root}/odd")
+    once = repaired_listings(inp.listings, inp.catalog, inp.coefficients)
+    twice = repaired_listings(once.drop("repaired"), inp.catalog, inp.coefficients)
+    assert once.where("repaired != ''").count() > 0 and twice.where("repaired != ''").count() == 0

@@ -31,6 +31,23 @@ def test_csv_export_quotes_only_when_needed_and_round_trips(spark, scratch):
     assert back.exceptAll(df).count() == 0
 
 
+def test_fractions_of_a_second_survive_a_csv_export(spark, scratch):
+    times = ["2018-09-01 07:08:09", "2018-09-01 07:08:09.25", "2018-09-01 07:08:09.000001", None]
+    df = spark.createDataFrame([(t, 1) for t in times], "t string, n int").select(F.col("t").cast("timestamp_ntz"), "n")
+    export_csv(df.coalesce(1), f"{scratch}/times")
+    part = next(f for f in os.listdir(f"{scratch}/times") if f.startswith("part-"))
+    assert open(f"{scratch}/times/{part}", encoding="utf-8", newline="").read().split("\r\n")[1:5] == [f"{t or ''},1" for t in times]
+    assert read_csv_table(spark, f"{scratch}/times", df.schema).exceptAll(df).isEmpty()
+
+
+def test_parts_of_dates_in_a_request_file_are_no_dates(spark, scratch):
+    with open(f"{scratch}/requests.csv", "w", encoding="utf-8") as f:
+        f.write("select_model_id,select_regDate,select_mile,select_partition_month\n")
+        f.write("1,2015,1,2018-09\n2, 2015-06-01 ,2,2018-9-1\n3,2015-02-30,3,2018-09-01 10:00:00\n")
+    got = [(r.select_regDate, r.select_partition_month) for r in read_requests_csv(spark, f"{scratch}/requests.csv").collect()]
+    assert got == [(None, None), (dt.date(2015, 6, 1), None), (None, None)]
+
+
 def test_request_file_columns_match_by_name(spark, scratch):
     path = f"{scratch}/requests.csv"
     # Made-up request lines, in a different column order, with empty and bad fields.

@@ -1,6 +1,7 @@
 """Prices of models fitted on listings and auctions, against fits computed here."""
 
 import datetime as dt
+import os
 import shutil
 from decimal import Decimal
 
@@ -12,7 +13,10 @@ from autovalue.plans import queries
 
 def test_fitted_prices_equal_a_least_squares_fit(spark, data_root, scratch):
     d, own = f"{data_root}/sf0.001", f"{scratch}/tables"
-    shutil.copytree(d, own)
+    os.mkdir(own)
+    for name in os.listdir(d):  # the given files may be read-only, their copies must not be
+        if os.path.isfile(f"{d}/{name}"):
+            shutil.copyfile(f"{d}/{name}", f"{own}/{name}")
     clean = queries.clean_listings(spark, d).toPandas()
     given = pd.read_parquet(f"{d}/price_coefficients.parquet")
 
