@@ -129,8 +129,8 @@ def fitted_coefficients(fit: DataFrame, coefficients: DataFrame, scale: int = 4)
     )
 
 
-def lot_requests(lots: DataFrame) -> DataFrame:
-    """Auction lots as valuation requests at the day of their auction."""
+def lot_requests(lots: DataFrame, *extra: str) -> DataFrame:
+    """Auction lots as valuation requests at the day of their auction, with the ``extra`` columns."""
     return lots.select(
         F.col("id_che300").alias("select_model_id"),
         F.col("regDate").alias("select_regDate"),
@@ -138,6 +138,7 @@ def lot_requests(lots: DataFrame) -> DataFrame:
         F.col("auction_date").alias("select_partition_month"),
         F.col("province").alias("_sold_in"),
         "auction_price",
+        *extra,
     )
 
 

@@ -17,7 +17,7 @@ from autovalue.sources.workspace import stored
 TERMS = ["intercept", "per_year", "per_mile"]
 
 
-def _kept_share(terms: Column, age: Column, mile: Column) -> Column:
+def kept_share(terms: Column, age: Column, mile: Column) -> Column:
     """Share of the list price a car keeps by the linear model, within its bounds."""
     share = terms["intercept"] + terms["per_year"] * age + terms["per_mile"] * mile
     lo, hi = (F.lit(float(b)) for b in SHARE_BOUNDS)
@@ -36,7 +36,7 @@ def usable_lots(lots: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _lot_sums(valued: DataFrame, keys: list[str]) -> DataFrame:
     """Number, summed price and summed listing value of the lots of each set of ``keys``."""
-    value = F.col("_new") * _kept_share(F.struct(*TERMS), F.col("_age"), F.col("_mile"))
+    value = F.col("_new") * kept_share(F.struct(*TERMS), F.col("_age"), F.col("_mile"))
     return valued.groupBy(*keys).agg(F.count("*").alias("lots"), F.sum("_paid").alias("_paid"), F.sum(value).alias("_value"))
 
 
@@ -116,7 +116,7 @@ def walk_forward_prices(sales: DataFrame, parameters: DataFrame, catalog: DataFr
     dated = sales.join(calendar, "sale_date").join(prices, "select_model_id")
     age = years_between("sale_date", "select_regDate").cast("double")
     mile = F.col("select_mile").cast("double")
-    shares = F.transform("_set", lambda p: _kept_share(p, age, mile) * p["pm_factor"])
+    shares = F.transform("_set", lambda p: kept_share(p, age, mile) * p["pm_factor"])
     total = F.aggregate(shares, F.lit(0.0), lambda a, b: a + b)
     return dated.join(sets, "params_date", "left").withColumn(
         "predicted_price", PRICE_UNIT * F.col("_new") * total / F.size("_set")

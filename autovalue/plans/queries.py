@@ -28,6 +28,7 @@ from autovalue.operators.joins import spread
 from autovalue.operators.listings import clean_listings as _clean
 from autovalue.operators.listings import listing_rejects as _rejects
 from autovalue.operators.listings import plausible_listings, with_retention
+from autovalue.operators.ranges import price_ranges
 from autovalue.operators.scoring import linear_scorer
 from autovalue.operators.type_names import suggest_types
 from autovalue.operators.valuation import (
@@ -375,6 +376,30 @@ def stock_sale_plan(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_
     return stock.stock_sale_plan(requests, linear_scorer(inp.catalog, inp.coefficients), inp.financials, as_of)
 
 
+def stock_price_ranges(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF, test_days: int = 90) -> DataFrame:
+    """Ranges that hold the auction price four times out of five, for unsold vehicles and recent lots.
+
+    They are learned from the lots sold more than ``test_days`` before the run
+    date; the ranges of later lots show how well they hold.
+    """
+    inp = Inputs(spark, data_dir)
+    day = F.lit(as_date(as_of))
+    early = F.col("auction_date") < F.date_sub(day, test_days)
+    lots = inp.auction_results
+    listed = stored(fitted_coefficients(fit_price_model(_clean(inp.listings, as_of)), inp.coefficients))
+    model = stored(fitted_auction_factors(listed, lots.where(early), inp.catalog))
+    sold = lot_requests(lots.where(early)).withColumnRenamed("_sold_in", "province")
+
+    request = ["select_model_id", "select_regDate", "select_mile", "select_partition_month", "province"]
+    tests = lot_requests(lots.where(~early), "lot_id").withColumnsRenamed({"_sold_in": "province", "lot_id": "id"})
+    tests = tests.select(F.lit("auction").alias("source"), "id", *request)
+    provinces = inp.coefficients.select(F.collect_set("province")).scalar()
+    cars = jobs.build_fleet_requests(inp, as_of, ["is_sold"]).where((F.col("is_sold") == 0) & (F.col("select_partition_month") == day))
+    cars = cars.drop("is_sold").distinct().withColumn("province", F.explode(provinces))
+    wanted = tests.unionByName(cars.select(F.lit("fleet").alias("source"), F.col("car_id").alias("id"), *request))
+    return price_ranges(wanted, sold, model, inp.catalog).select("source", "id", "select_model_id", "province", "low", "high")
+
+
 def stock_value_forecast(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Expected value and margin of each project's unsold stock per valuation date."""
     return stock.stock_value_forecast(_vehicle_valuation(spark, data_dir, as_of))

@@ -230,3 +230,14 @@ def test_mending_listings_again_changes_nothing(spark, data_root):
     once = repaired_listings(inp.listings, inp.catalog, inp.coefficients)
     twice = repaired_listings(once.drop("repaired"), inp.catalog, inp.coefficients)
     assert once.where("repaired != ''").count() > 0 and twice.where("repaired != ''").count() == 0
+
+
+def test_price_ranges_hold_four_times_out_of_five(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    ranges = queries.stock_price_ranges(spark, d)
+    lots = spark.read.parquet(f"{d}/auction_results.parquet").select(F.col("lot_id").alias("id"), "auction_price", "regDate", "mile")
+    rows = ranges.where("source = 'auction'").join(lots, "id").where("auction_price IS NOT NULL AND low IS NOT NULL").toPandas()
+    price, low, high = (rows[c].astype(float) for c in ("auction_price", "low", "high"))
+    assert len(rows) >= 1000 and 0.76 <= ((low <= price) & (price <= high)).mean() <= 0.84
+    assert (high - low).sum() <= 0.3 * price.sum() and (low >= 0).all() and (low <= high).all()
+    assert ranges.where("source = 'fleet'").groupBy("id", "select_model_id").count().where("count != 31").isEmpty()
