@@ -71,6 +71,18 @@ def test_a_name_on_the_whole_page_does_not_silence_it(spark):
     assert got == {i: story.format(i) for i in range(len(pages))}
 
 
+def test_long_comments_go_and_headings_with_listed_words_stay(spark):
+    """Made-up pages: comments longer than the article, and a heading whose id holds a word that also names side matters."""
+    comment = "<article class='comment'><p>I liked this a lot and have much to say about it, number {}.</p></article>"
+    page = (
+        "<html><body><article><h1>Fish</h1><p>They swim in river {0}.</p><h2 id='social-life'>Life of {0}</h2><p>In schools {0}.</p></article>"
+        "<div id='comments'>" + comment * 6 + "</div></body></html>"
+    )
+    rows = [(i, f"http://h{i}.x/", page.replace("{}", "{0}").format(i)) for i in range(3)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Fish\nThey swim in river {i}.\nLife of {i}\nIn schools {i}." for i in range(3)}
+
+
 def test_copied_pages_keep_their_headlines_and_tables(spark):
     words = lambda name, n=150: " ".join(f"{name}{i * 7 % 97}x{i}" for i in range(n))
     page = lambda title, text, more="": f"<html><body><div>All our shops</div><article><h1>{title}</h1><p>{text}</p>{more}</article></body></html>"
@@ -119,6 +131,12 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert got["z.py"] == (None, None) and got["a/b/own.py"] == ("MIT", "own")
 
 
+def test_a_notice_in_one_document_is_no_licence_of_its_neighbours(spark):
+    rows = [("src/en/1", "Released under the MIT License."), ("src/en/2", "A story without any notice."), ("src/en/3", None)]
+    got = {r.path: (r.licence, r.origin) for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"src/en/1": ("MIT", "own"), "src/en/2": (None, None), "src/en/3": (None, None)}
+
+
 def test_headers_licence_texts_and_tags_are_known_among_ordinary_files(spark):
     texts = licence_texts()
     rows = [(f"t{i}/{name}/x.c", f"#!/bin/sh\n// Copyright 2020 Some People\n{text}\nint main() {{ return {i}; }}") for i, (name, text) in enumerate(texts)]
