@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autovalue import DEFAULT_AS_OF
-from autovalue.functions import strict_mean
+from autovalue.functions import as_date, mean_half_even, strict_mean
+from autovalue.operators.allocation import allocate, room_by_share
 from autovalue.operators.fleet import horizon_dates
 from autovalue.operators.joins import null_safe_join, spread
 from autovalue.operators.scoring import Scorer
@@ -47,6 +48,36 @@ def stock_sale_plan(requests: DataFrame, scorer: Scorer, financials: DataFrame,
     )
 
 
+def stock_allocation_plan(requests: DataFrame, scorer: Scorer, coefficients: DataFrame, listings: DataFrame,
+                          as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """One province for each unsold car, so that all together fetch the most and no market is flooded.
+
+    ``requests`` are fleet requests with ``is_sold``.  A province takes its share
+    of the cars by how many ``listings`` it has, rounded up.  A car's ``value``
+    somewhere is the mean auction price of its models there; a car without a
+    price is left out.
+    """
+    supply = coefficients.select("province").distinct().join(listings.groupBy("province").count(), "province", "left")
+    supply = sorted((r["province"], r["count"] or 0) for r in supply.collect())
+    unsold = requests.where((F.col("is_sold") == 0) & (F.col("select_partition_month") == F.lit(as_date(as_of))))
+    unsold = stored(unsold.select("car_id", *CAR_REQUEST, "select_mile", "select_partition_month").distinct())
+    scores = scorer(spread(unsold.drop("car_id").distinct(), *CAR_REQUEST))
+    there = [F.max(F.when(F.col("province") == p, F.col("pm"))) for p, _ in supply]
+    prices = stored(scores.groupBy(*CAR_REQUEST).agg(F.array(*there).alias("_pm")))
+    totals = F.array(*[F.sum(F.col("_pm")[i]) for i in range(len(supply))])
+    priced = null_safe_join(unsold, prices, CAR_REQUEST).groupBy(F.col("car_id").alias("id")).agg(
+        totals.alias("_totals"), F.count("*").alias("_models"), F.max(F.exists("_pm", F.isnull)).alias("_unpriced")
+    )
+    mean = lambda total: mean_half_even(total, F.col("_models"), total_scale=4, scale=4, precision=12)
+    cars = stored(priced.where("NOT _unpriced").select("id", F.transform("_totals", mean).alias("values")))
+    plan = allocate(cars, room_by_share(cars.count(), [n for _, n in supply]))
+    names = F.array(*[F.lit(p) for p, _ in supply])
+    return plan.select(
+        F.col("id").alias("car_id"), names[F.col("place")].alias("province"),
+        F.col("values")[F.col("place")].alias("value"), F.array_max("values").alias("best_value"),
+    )
+
+
 def stock_value_forecast(valuation: DataFrame) -> DataFrame:
     """Expected auction value of each project's unsold stock per valuation date, against its cost.
 

@@ -376,6 +376,14 @@ def stock_sale_plan(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_
     return stock.stock_sale_plan(requests, linear_scorer(inp.catalog, inp.coefficients), inp.financials, as_of)
 
 
+def stock_allocation_plan(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """One province for every unsold vehicle: the highest total value that floods no province's market."""
+    inp = Inputs(spark, data_dir)
+    requests = jobs.build_fleet_requests(inp, as_of, ["is_sold"])
+    scorer = linear_scorer(inp.catalog, inp.coefficients)
+    return stock.stock_allocation_plan(requests, scorer, inp.coefficients, _clean(inp.listings, as_of), as_of)
+
+
 def stock_price_ranges(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF, test_days: int = 90) -> DataFrame:
     """Ranges that hold the auction price four times out of five, for unsold vehicles and recent lots.
 
