@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from autovalue.llm.repeats import (
     ANYWHERE, SENT, bucket_count, planes, repeated_positions, unpacked, unplanes, with_positions,
 )
-from autovalue.llm.tables import table
+from autovalue.llm.tables import by_row, table
 from autovalue.llm.text_arrays import SLICE_BYTES, prefix_sums, span_hash, text_slices
 
 #: Length of a string that counts as repeated.
@@ -169,10 +169,13 @@ def remove_repeated_bytes(
     Returns ``doc``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the remaining UTF-8 bytes.  All occurrences go, the first one
     included; strings are judged on the input and never cross documents.  NULL
-    text is empty.  Ids are whole numbers of 0 or more, one row each; rows
-    without one are left out.  ``length`` must exceed PERIOD by 8 or more.
+    text is empty.  Every row gives one, whether its id, a whole number, is missing,
+    repeated or neither.  ``length`` must exceed PERIOD by 8 or more.
     """
-    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    return by_row(docs, doc_col, text_col, lambda rows: _without_repeats(rows, length), "doc")
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
     buckets = bucket_count(docs)
     dealt = docs.repartition("doc")
     sampled = with_positions(dealt, repeated_positions(docs, _samples(length), buckets, ANYWHERE, exact=False), "marks")

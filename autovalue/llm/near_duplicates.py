@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from autovalue.llm.components import components
 from autovalue.llm.repeats import SHARED, bucket_count, repeated_positions
-from autovalue.llm.tables import stored, table
+from autovalue.llm.tables import by_row, stored, table
 from autovalue.llm.text_arrays import mixed, run_hash, text_slices, word_hashes, word_spans
 
 #: Words of a shingle, and the least similarity of linked documents in hundredths.
@@ -224,9 +224,13 @@ def near_duplicates(
     Two documents are linked when their shingle sets share ``percent`` hundredths
     of their union.  Words lie between ASCII white space, A-Z in lower case.
     Texts that are NULL or have no words have no shingles and no links.  Ids are
-    whole numbers of 0 or more, one row each; rows without one are left out.
+    whole numbers.  Every row gives one, repeated ids included; ``component`` is
+    NULL only where no row of the group has an id.
     """
-    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    return by_row(docs, doc_col, text_col, lambda rows: _groups(rows, size, percent), "doc", "component")
+
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     sizes = stored(_sizes(docs, size))
     seen = repeated_positions(docs, _entries(size), bucket_count(docs), SHARED, exact=False)
     shared = seen.groupBy("doc").agg(F.sum(F.octet_length("positions") / 4).alias("shared"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autovalue.llm.repeats import EARLIER, SHARED, bucket_count, repeated_positions, unpacked, with_positions
-from autovalue.llm.tables import table
+from autovalue.llm.tables import by_row, table
 from autovalue.llm.text_arrays import prefix_sums, run_hash, span_hash, text_slices, word_spans
 
 #: Words of a passage that count as repeated.
@@ -46,9 +46,13 @@ def remove_repeats(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "te
     words joined by one space.  A word goes if any ``window`` consecutive words
     around it are repeated; windows are judged on the input.  Words lie between
     ASCII white space and are compared as they are.  NULL text has no words.
-    Ids are whole numbers of 0 or more, one row each; rows without one are left out.
+    Ids are whole numbers.  Every row gives one: those without an id come last, and
+    those that share one are taken in the order of their texts.
     """
-    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    return by_row(docs, doc_col, text_col, lambda rows: _without_repeats(rows, window), "doc")
+
+
+def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     buckets = bucket_count(docs)
 
     def halves_of(data: np.ndarray, ends: np.ndarray) -> tuple:

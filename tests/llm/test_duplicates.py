@@ -77,6 +77,21 @@ def test_empty_tables_give_empty_results(odd_docs):
         assert run(none).count() == 0
 
 
+def test_every_row_counts_where_ids_are_missing_or_repeated(spark):
+    """The long passage is made up of letters and numbers of its own, so that it repeats only where a row holds it."""
+    passage = " ".join(f"w{i}" for i in range(80))
+    size = len(passage)
+    rows = [(7, passage), (7, passage), (7, "other words"), (3, passage + " end"), (None, passage), (None, None), (-2, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    removed = sorted((r.doc or 0, r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
+    assert removed == [(-2, 1, 0), (0, 0, 0), (0, 80, 80), (3, 81, 0), (7, 2, 0), (7, 80, 80), (7, 80, 80)]
+    left = sorted((r.doc or 0, r.n_removed, bytes(r.kept)) for r in remove_repeated_bytes(docs).collect())
+    assert left == [(-2, 0, b"x"), (0, 0, b""), (0, size, b""), (3, size, b" end"), (7, 0, b"other words"), (7, size, b""), (7, size, b"")]
+    groups = sorted(((r.doc or 0, r.n_shingles, r.component) for r in near_duplicates(docs).collect()), key=str)
+    assert groups == sorted([(-2, 1, -2), (0, 0, None), (0, 76, 3), (3, 77, 3), (7, 1, 7), (7, 76, 3), (7, 76, 3)], key=str)
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(40)}
