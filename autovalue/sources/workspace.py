@@ -58,12 +58,20 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have ``path``, an existing folder that this run made, deleted when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to a fresh folder under the working folder, and read back.
 
     Spark then knows the size in bytes and picks the join strategy itself, a
     lost executor costs nothing, and a later run never meets this run's rows.
+    The folder goes when the application ends.
     """
     path = f"{work_root(df.sparkSession)}/kept/{uuid4().hex}"
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

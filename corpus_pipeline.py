@@ -18,8 +18,7 @@ from autovalue.llm.exact_dedup import exact_duplicates
 from autovalue.llm.near_duplicates import near_duplicates
 from autovalue.llm.quality import THRESHOLD, quality_model, with_quality
 from autovalue.llm.tables import stored, table
-from autovalue.sources.workspace import work_root
-
+from autovalue.sources.workspace import delete_at_exit, work_root
 
 #: The key every row gets in the first stage; ids can be missing or repeated.
 ROW = "__row"
@@ -84,9 +83,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the documents of ``sf_dir``; each result is written and read back by the next stage."""
+    """All stages applied to the documents of ``sf_dir``; each result is written and read back by the next stage.
+
+    The written results, the last one included, go when the application ends.
+    """
     docs, root = table(spark, sf_dir, "documents"), f"{work_root(spark)}/pipeline-{uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{i}")
+        delete_at_exit(spark, root)
         docs = spark.read.parquet(f"{root}/{i}")
     return docs

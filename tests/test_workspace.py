@@ -1,5 +1,8 @@
 """Where intermediate and published tables go when no folder is given."""
 
+import os
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -25,3 +28,21 @@ def test_a_cluster_needs_a_shared_folder():
         work_root(session("spark://host:7077", spark_sql_warehouse_dir="/w"))
     assert work_root(session("spark://host:7077", spark_checkpoint_dir="/shared/")) == "/shared/autovalue"
     assert work_root(session("spark://host:7077", autovalue_work_dir="/own/")) == "/own"
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from autovalue.sources.workspace import stored
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("autovalue.work.dir", sys.argv[1]).getOrCreate()
+print(stored(spark.range(7)).count())
+"""
+
+
+def test_intermediate_tables_go_with_the_application(scratch):
+    other = os.path.join(scratch, "kept", "other")
+    os.makedirs(other)
+    done = subprocess.run([sys.executable, "-c", APPLICATION, scratch], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)},
+                          capture_output=True, text=True, timeout=120)
+    assert done.stdout.split()[-1:] == ["7"]
+    assert os.listdir(os.path.join(scratch, "kept")) == ["other"]
