@@ -58,25 +58,29 @@ _TIMES = (TimestampType, TimestampNTZType)
 #: Low bits of ``monotonically_increasing_id``: the row's position in its partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+#: Lines of an exported file at most.  A file whose values may hold line breaks is read by one task.
+FILE_ROWS = 200_000
+
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write ``df`` as a header CSV file set to folder ``path``, replacing it.
 
     Each row becomes one line with ``to_csv`` (which leaves line breaks inside
     quoted values as they are) and the text writer ends lines with CR LF.
-    Each task writes one part file whose first line carries the header (the
-    first row of a partition is the one whose ``monotonically_increasing_id``
-    has zero low bits), so the export scales with the data, needs no extra
-    pass, and every file can be bulk-loaded on its own.  ``order_by`` sorts
-    the rows.  A result without rows becomes one file with the header alone.
+    Each task starts a new part file after every ``FILE_ROWS`` rows, and the
+    first line of each file carries the header (the low bits of
+    ``monotonically_increasing_id`` are the row's place in its partition), so
+    the export scales with the data, needs no extra pass, and every file can be
+    bulk-loaded on its own.  ``order_by`` sorts the rows.  A result without rows
+    becomes one file with the header alone.
     """
     out = df.orderBy(*order_by) if order_by else df
     shown = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, _TIMES) else F.col(f.name) for f in out.schema]
     line = F.to_csv(F.struct(*shown), _FORMAT)
-    first = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))) == 0
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) % FILE_ROWS == 0
     header = _header_text(out.columns) + "\r\n"
     value = F.when(first, F.concat(F.lit(header), line)).otherwise(line).alias("value")
-    written = lambda lines: lines.write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path)
+    written = lambda lines: lines.write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_ROWS).text(path)
     written(out.select(value))
     spark = df.sparkSession
     if spark.read.text(path).isEmpty():

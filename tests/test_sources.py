@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from autovalue.schemas import COMPARABLES_OUT, OUTPUT_SCHEMAS
 from autovalue.sources import FileTarget, Publication, export_csv, read_csv_table, read_requests_csv, read_table
+from autovalue.sources.csv import FILE_ROWS
 
 
 def test_csv_export_quotes_only_when_needed_and_round_trips(spark, scratch):
@@ -115,6 +116,20 @@ def test_every_part_file_starts_with_the_header(spark, scratch):
     assert read_csv_table(spark, f"{scratch}/parts", schema).count() == 30
 
 
+def test_a_large_partition_becomes_several_files(spark, scratch):
+    df = spark.range(2 * FILE_ROWS + 5).selectExpr("id", "'a\\nb' AS name").coalesce(1)
+    export_csv(df, f"{scratch}/large")
+    firsts, sizes = [], []
+    for name in sorted(f for f in os.listdir(f"{scratch}/large") if f.startswith("part-")):
+        lines = open(f"{scratch}/large/{name}", "rb").read().decode("utf-8").split("\r\n")
+        assert lines[0] == "id,name" and lines[-1] == ""
+        firsts.append(lines[1])
+        sizes.append(len(lines) - 2)
+    assert sizes == [FILE_ROWS, FILE_ROWS, 5] and firsts == [f'{i * FILE_ROWS},"a\nb"' for i in range(3)]
+    back = read_csv_table(spark, f"{scratch}/large", df.schema)
+    assert back.selectExpr("count(*)", "count(distinct id)", "count_if(name = 'a\\nb')").first() == (2 * FILE_ROWS + 5,) * 3
+
+
 def test_ordered_export_sorts_rows_across_files(spark, scratch):
     schema = OUTPUT_SCHEMAS["series_counts"]
     df = spark.createDataFrame([(f"s{i:02d}", 40 - i) for i in range(40)], schema).repartition(4)
