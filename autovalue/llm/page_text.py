@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -28,8 +29,6 @@ LEAST_IMPORTANCE = 0.6
 MIN_PAGES = 4
 #: Three orders of shingles, each by other bits flipped before they are mixed.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-#: Depth down to which branches are compared.
-DEPTH = 4
 
 #: Elements whose content is not shown as text.
 HIDDEN = frozenset("head script style noscript template iframe svg select textarea".split())
@@ -43,6 +42,8 @@ SIDE_NAMES = frozenset(
 )
 #: Elements that hold a page's own text, and those of its text that names alone never mark.
 ARTICLE, TITLES = frozenset("article main".split()), frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Elements whose text repeats from page to page even where it belongs to the article.
+HEADINGS = TITLES - {"p"}
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that continue the line they stand in.
@@ -114,6 +115,11 @@ def in_article(branch: tuple[str, ...]) -> bool:
     return any(part.split(".")[0] in ARTICLE and SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", part)) for part in branch)
 
 
+def is_heading(branch: tuple[str, ...]) -> bool:
+    """Whether a block is a heading of an article; such a one is cut with what is around it only."""
+    return bool(branch) and branch[-1].split(".")[0] in HEADINGS and in_article(branch)
+
+
 def side_matters(found: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> set[int]:
     """Those of the elements named like side matters that are some.
 
@@ -146,35 +152,57 @@ def signatures(texts: list[str]) -> list[int]:
     return out
 
 
+def _number(digest: blake2b) -> int:
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def branch_names(branch: tuple[str, ...]) -> list[int]:
+    """A number for every branch that ``branch`` lies in, from the root on; its own is the last."""
+    path, names = blake2b(digest_size=8), []
+    for part in branch:
+        path.update(f"{part}/".encode())
+        names.append(_number(path))
+    return names
+
+
+def branch_contents(page: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> dict[int, int]:
+    """A number for the texts, in order, of every branch of a page, however deep."""
+    contents: dict[int, int] = {}
+    names = {branch: branch_names(branch) for branch in {branch for branch, *_ in page}}
+    for branch, text, _ in page:
+        own = _number(blake2b(text.encode(), digest_size=8))
+        for name in names[branch]:
+            contents[name] = hash((contents.get(name, 0), own))
+    return contents
+
+
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
             part = batch.slice(start, 200)
             found = [list(blocks(html.as_py() or "")) for html in part.column("html")]
             pages = signatures(["\n".join(text for _, text, _ in page) for page in found])
-            rows = []
-            for host, page, shown in zip(part.column("host").to_pylist(), pages, found):
-                texts: dict[str, list[str]] = {}
-                for branch, text, _ in shown:
-                    for depth in range(1, min(len(branch), DEPTH) + 1):
-                        texts.setdefault("/".join(branch[:depth]), []).append(text)
-                rows += [(host, page, branch, "\n".join(t)) for branch, t in texts.items()]
+            rows = [
+                (host, page, *branch) for host, page, shown in zip(part.column("host").to_pylist(), pages, found)
+                for branch in branch_contents(shown).items()
+            ]
             if rows:
-                kinds = (pa.string(), pa.int64(), pa.string(), pa.string())
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["host", "page", "branch", "content"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """``host, branch, pages, importance``: how much each branch's content differs between the pages of a host.
 
+    Branches of every depth are compared, each by its number (``branch_names``).
     Importance is the entropy of the contents over its largest possible value.
     Copies and near copies of a page count as one page, so that what they
     repeat of each other does not pass for a menu.  The host NULL stands for
     all hosts together.
     """
-    seen = pages.mapInArrow(_branches, "host string, page long, branch string, content string")
+    seen = pages.mapInArrow(_branches, "host string, page long, branch long, content long")
     one = F.min("content").alias("content")
-    distinct = stored(seen.withColumn("content", F.xxhash64("content")).groupBy("host", "branch", "page").agg(one))
+    distinct = stored(seen.groupBy("host", "branch", "page").agg(one))
     anywhere = distinct.groupBy("branch", "page").agg(one).select(F.lit(None).cast("string").alias("host"), "branch", "page", "content")
     counts = distinct.union(anywhere).groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
     total = F.sum("n")
@@ -193,21 +221,25 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", te
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     tree = stored(style_tree(hosted))
-    poor = F.sort_array(F.collect_set(F.when((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= MIN_PAGES), F.col("branch"))))
-    own = tree.where("host is not null").groupBy("host").agg(poor.alias("own_poor"), F.max("pages").alias("host_pages"))
-    shared = tree.where("host is null").agg(poor).first()[0]
-    own = stored(own.where(F.col("host_pages") >= MIN_PAGES).select(F.col("host").alias("__host"), F.col("own_poor").alias("__poor")))
+    poor = (F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= MIN_PAGES)
+    anywhere = tree.where("host is null").where(poor).select("branch", F.lit(True).alias("anywhere"))
+    hosts = tree.where("host is not null").join(anywhere, "branch", "left").groupBy(F.col("host").alias("__host")).agg(
+        F.when(F.max("pages") >= MIN_PAGES, F.collect_set(F.when(poor, F.col("branch"))))
+        .otherwise(F.collect_set(F.when(F.col("anywhere"), F.col("branch")))).alias("__poor")
+    )
+    own = stored(hosts)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, poors in batches:
             texts = []
             for html, poor in zip(htmls, poors.to_pylist()):
-                cut = set(shared if poor is None else poor)
+                cut = set(poor or ())
                 found = list(blocks(html.as_py() or ""))
                 aside = side_matters(found)
                 main = [(b, t) for b, t, sides in found if aside.isdisjoint(sides)] or [(b, t) for b, t, _ in found]
-                left = [t for b, t in main if cut.isdisjoint("/".join(b[:d]) for d in range(1, min(len(b), DEPTH) + 1))]
+                gone = {b for b in {b for b, _ in main} if not cut.isdisjoint(branch_names(b)[: -1 if is_heading(b) else None])}
+                left = [t for b, t in main if b not in gone]
                 texts.append("\n".join(left or (t for _, t in main)))
             yield pa.array(texts, pa.string())
 

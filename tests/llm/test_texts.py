@@ -83,6 +83,17 @@ def test_long_comments_go_and_headings_with_listed_words_stay(spark):
     assert got == {i: f"Fish\nThey swim in river {i}.\nLife of {i}\nIn schools {i}." for i in range(3)}
 
 
+def test_notices_deep_in_a_page_go_and_repeated_headings_stay(spark):
+    """Made-up pages of one site and of sites with a page each; the notice stands eight elements deep."""
+    page = (
+        "<html><body><div><div><div><main><article><h2>Summary</h2><p>Fish swim in river {0}.</p>"
+        "<div class='x9'><span>Buy at our shop</span></div><h2>Sources</h2><ul><li>Book {0}</li></ul></article></main></div></div></div></body></html>"
+    )
+    rows = [(i, f"http://{'a' if i < 6 else i}.b/", page.format(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Summary\nFish swim in river {i}.\nSources\nBook {i}" for i in range(12)}
+
+
 def test_copied_pages_keep_their_headlines_and_tables(spark):
     words = lambda name, n=150: " ".join(f"{name}{i * 7 % 97}x{i}" for i in range(n))
     page = lambda title, text, more="": f"<html><body><div>All our shops</div><article><h1>{title}</h1><p>{text}</p>{more}</article></body></html>"
