@@ -108,3 +108,11 @@ def test_a_very_long_text_takes_little_more_than_its_own_size():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 450 << 20
+
+
+def test_texts_are_shuffled_once(odd_docs, capsys):
+    found = remove_repeated_bytes(odd_docs)
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "REPARTITION_BY_COL" in final and "ReusedExchange" in final
