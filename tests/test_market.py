@@ -86,3 +86,13 @@ def test_single_pass_comparable_set_equals_the_union(spark, data_root):
     union = mk.comparables(exact, mk.widened_listings(clean, thin))
     single = mk.comparable_set(clean, tracked, thin)
     assert union.exceptAll(single).count() == 0 and single.exceptAll(union).count() == 0
+
+
+def test_like_cars_stand_together_in_the_comparable_set(spark):
+    rows = [r for i in range(40) for r in trim(f"2015 trim {i * 7 % 4}", i * 7 % 4, f"p{i}", 1, series=f"S{i % 2}")]
+    clean = clean_listings(listings(spark, *rows)).repartition(2, "car_platform")
+    tracked = ids(spark, 0, 1, 2, 3)
+    thin = mk.thin_trim_groups(mk.trim_counts(mk.exact_comparables(clean, tracked)))
+    parts = mk.comparable_set(clean, tracked, thin).rdd.map(lambda r: (r.series, r.model_name)).glom().collect()
+    assert sum(map(len, parts)) > 40
+    assert all(part == sorted(part) for part in parts)
