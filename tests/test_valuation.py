@@ -94,3 +94,40 @@ def test_key_level_valuation_equals_joining_every_vehicle_to_the_ledger(spark, d
     keyed = queries.fleet_valuation(spark, d)
     assert direct.columns == keyed.columns
     assert direct.exceptAll(keyed).count() == 0 and keyed.exceptAll(direct).count() == 0
+
+
+def small_fleet(spark):
+    """Requests for one car each: 16 models, each at 25 dates."""
+    return spark.range(400).selectExpr(
+        "id AS car_id", "id % 16 AS select_model_id", "date_add(DATE'2015-01-01', int(id div 16)) AS select_regDate",
+        "DATE'2018-09-17' AS select_partition_month", "CAST(3 AS DECIMAL(10,2)) AS select_mile",
+        "'p' AS project_name", "0 AS is_sold", "4 AS operate_status")
+
+
+def two_provinces(requests):
+    return requests.selectExpr(
+        "*", "'m' AS select_model_name", "CAST(9 AS DECIMAL(12,2)) AS select_model_price",
+        "explode(array('A', 'B')) AS province", "CAST(5 AS DECIMAL(12,4)) AS fb", "CAST(4 AS DECIMAL(12,4)) AS pm")
+
+
+def test_scores_of_a_model_stay_together(spark):
+    valuation = FleetValuation(small_fleet(spark), two_provinces)
+    parts = valuation.scores.select("select_model_id").rdd.map(lambda r: r[0]).glom().collect()
+    valuation.release()
+    assert sum(map(len, parts)) == 800 and len([p for p in parts if p]) > 2
+    assert all(sum(model in p for p in parts) <= 2 for model in range(16))
+
+
+def test_cars_move_once_for_money_and_once_for_prices(spark):
+    money = spark.createDataFrame([(1, D("7.00"), None, "A"), (1, D("7.00"), None, "A"), (500, None, None, None)],
+                                  "car_id BIGINT, cost DECIMAL(14,2), deal_price DECIMAL(14,2), detection_level STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        valued = FleetValuation(small_fleet(spark), two_provinces, cache=False).fleet_valuation(money)
+        plan = valued._jdf.queryExecution().executedPlan().toString()
+        rows = valued.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange ") == 4  # cars and money by car, then cars and prices by request
+    assert [(r.car_id, r.cost, r.deal_price) for r in rows] == [(1, D("7.00"), D("40000.00"))] * 2
