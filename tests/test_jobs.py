@@ -1,10 +1,12 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from autovalue.plans import jobs, queries
 from autovalue.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
 from autovalue.sources import FileTarget, Publication
+from tests.frames import listings
 
 
 def publication(root):
@@ -129,3 +131,19 @@ def test_results_stay_readable_after_later_runs(spark, data_root):
     for run, df in zip(runs, held):
         per_series = queries.clean_listings(spark, *run).groupBy("series").count()
         assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, per_series.collect()), key=repr)
+
+
+def test_a_refresh_keeps_its_counts_without_a_copy_of_its_rows(spark, scratch):
+    for name, schema in INPUT_SCHEMAS.items():
+        rows = listings(spark, {}, {}) if name == "listings" else spark.createDataFrame([], schema)
+        rows.write.parquet(f"{scratch}/two/{name}.parquet")
+        rows.limit(0).write.parquet(f"{scratch}/none/{name}.parquet")
+    spark.conf.set("autovalue.work.dir", f"{scratch}/work")
+    try:
+        held = queries.weekly_refresh(spark, f"{scratch}/two")
+        queries.weekly_refresh(spark, f"{scratch}/none")
+    finally:
+        spark.conf.unset("autovalue.work.dir")
+    assert {r.table_name: r.rows for r in held.collect()} == {t: int(t == "series_counts") for t in OUTPUT_SCHEMAS}
+    kept = [spark.read.parquet(str(p)).columns for p in Path(scratch, "work/kept").iterdir()]
+    assert kept and not [s.names for s in OUTPUT_SCHEMAS.values() if s.names in kept]
